@@ -30,6 +30,8 @@ def dedup_exact(
     aggs = [F.min(c).alias(c) for c in first]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
+    if not aggs:
+        return df.select(*scope, *fields).distinct()
     return df.groupBy(*scope, *fields).agg(*aggs)
 
 

@@ -39,17 +39,11 @@ def with_hour_key(df: DataFrame, at: Column | str = "observed_at", name: str = "
     return df.withColumn(name, hour_key(at))
 
 
-def to_table_rows(
-    df: DataFrame,
-    rule: str,
-    insertion_date: Column,
-    batch_id: Column,
-) -> DataFrame:
-    """Select the 24 stored columns, in table order, from raw quote rows with ``hour_key``.
+def table_row_exprs(rule: str, insertion_date: Column, batch_id: Column) -> list[Column]:
+    """The 24 stored columns, in table order, as expressions over raw quote rows with ``hour_key``.
 
     Derives ``price_percentage`` and ``day_avg``, converts ``market_cap`` to a
-    bigint and parses both time fields with the rule's parser. Unknown columns
-    are dropped.
+    bigint and parses both time fields with the rule's parser.
     """
     parse = parse_time_exact if rule == LENIENT else parse_time_tolerant
     derived = {
@@ -65,7 +59,12 @@ def to_table_rows(
     for field in TABLE_SCHEMA.fields:
         expr = derived.get(field.name, F.col(field.name))
         cols.append(expr.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return cols
+
+
+def to_table_rows(df: DataFrame, rule: str, insertion_date: Column, batch_id: Column) -> DataFrame:
+    """Select the 24 stored columns from raw quote rows with ``hour_key``; other columns are dropped."""
+    return df.select(*table_row_exprs(rule, insertion_date, batch_id))
 
 
 def to_table_rows_for_run(df: DataFrame, rule: str, clock: datetime | str, token: str) -> DataFrame:

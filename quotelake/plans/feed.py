@@ -306,17 +306,19 @@ _FIRST = (
 )
 
 
-def _table_select(src: str, time_fn, clock: str = RUN_CLOCK, batch: int = 514927802) -> str:
+def _table_select(
+    src: str, time_fn, clock: str = RUN_CLOCK, batch: int = 514927802, insertion: str | None = None, lineage: str | None = None, extra: str = ""
+) -> str:
     exprs = {
         "day_avg": "(day_high + day_low) / 2",
         "market_cap": sql.bigint_of_text("market_cap"),
         "previous_close_price_time": time_fn("previous_close_price_time"),
         "last_trade_time": time_fn("last_trade_time"),
-        "insertion_date": f"TIMESTAMP '{clock}'",
-        "batch_id": f"CAST({batch} AS BIGINT)",
+        "insertion_date": insertion or f"TIMESTAMP '{clock}'",
+        "batch_id": lineage or f"CAST({batch} AS BIGINT)",
         "price_percentage": "price * 100",
     }
-    return "SELECT " + ", ".join(f"{exprs.get(c, c)} AS {c}" for c in TABLE_COLUMNS) + f" FROM {src}"
+    return "SELECT " + extra + ", ".join(f"{exprs.get(c, c)} AS {c}" for c in TABLE_COLUMNS) + f" FROM {src}"
 
 
 def _describe_sql(src: str, columns, by: str | None = None) -> str:

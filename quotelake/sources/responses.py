@@ -73,8 +73,25 @@ def quarantine(checked: DataFrame, status: str = "status") -> DataFrame:
     return out.filter(F.col("bad_status") | F.col("bad_body"))
 
 
+def number_text(e: Column, field: str) -> Column:
+    """A JSON number as plain decimal text without trailing zeros (``1.2e3`` gives ``1200``)."""
+    as_decimal = F.try_variant_get(e, json_path(field), "decimal(38,6)").cast("string")
+    fallback = F.try_variant_get(e, json_path(field), "string")
+    return F.coalesce(F.regexp_replace(as_decimal, r"[.]?0+$", ""), fallback)
+
+
 def quote_value(e: Column, field: str) -> Column:
-    """One quote field from a validated data element, in its declared type."""
+    """One quote field from a validated data element, in its declared type.
+
+    ``market_cap`` stays text: a JSON string as given, a JSON number as its
+    plain decimal value.
+    """
+    if field == "market_cap":
+        kind = F.schema_of_variant(F.variant_get(e, json_path(field), "variant"))
+        text = F.when(kind == "STRING", F.try_variant_get(e, json_path(field), "string")).when(
+            kind.rlike(_NUMBER), number_text(e, field)
+        )
+        return text.alias(field)
     t = QUOTE_TYPES[field].simpleString()
     return F.try_variant_get(e, json_path(field), t).alias(field)
 
