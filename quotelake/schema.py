@@ -54,6 +54,12 @@ QUOTE_SCHEMA = T.StructType([T.StructField(n, QUOTE_TYPES[n], True) for n in QUO
 # JSON member names of the API where they differ from our column names.
 JSON_NAMES: dict[str, str] = {"week_52_high": "52_week_high", "week_52_low": "52_week_low"}
 
+# A raw feed row: arrival number, fetch time and the 19 quote fields.
+FEED_SCHEMA = T.StructType(
+    [T.StructField("seq", T.LongType(), True), T.StructField("observed_at", T.TimestampNTZType(), True)]
+    + list(QUOTE_SCHEMA.fields)
+)
+
 DOUBLE_FIELDS = tuple(n for n in QUOTE_FIELDS if isinstance(QUOTE_TYPES[n], T.DoubleType))
 STRING_FIELDS = tuple(
     n for n in QUOTE_FIELDS if isinstance(QUOTE_TYPES[n], T.StringType) and n != "market_cap"
