@@ -47,7 +47,11 @@ REQUEST_GROUP_SIZE = 3
 
 def runs(spark: SparkSession, folder: str) -> DataFrame:
     """Load runs with their resolved hour key, key error, lineage number and band validity."""
-    r = read_table(spark, folder, LOAD_RUNS)
+    return resolve_runs(read_table(spark, folder, LOAD_RUNS))
+
+
+def resolve_runs(r: DataFrame) -> DataFrame:
+    """Resolve each run's hour key, key error, lineage number and band validity."""
     key, error = resolve_hour_key("process_date", "started_at")
     band_ok = (
         F.col("band_low").isNotNull()
@@ -79,13 +83,18 @@ def response_quotes(checked: DataFrame) -> DataFrame:
 def run_verdicts(spark: SparkSession, folder: str, checked: DataFrame | None = None) -> DataFrame:
     """Per load run: response counts, quote count and whether each rule lets it load."""
     checked = checked if checked is not None else checked_responses(spark, folder)
+    return verdicts_of(runs(spark, folder), checked)
+
+
+def verdicts_of(resolved_runs: DataFrame, checked: DataFrame) -> DataFrame:
+    """Per resolved run: response counts, quote count and whether each rule lets it load."""
     per_run = checked.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("status") != rsp.OK_STATUS).alias("bad_status"),
         F.count_if(~F.col("good_body")).alias("bad_body"),
         F.sum(F.when(F.col("good_body"), F.size("_data")).otherwise(0)).alias("quotes"),
     )
-    r = runs(spark, folder).join(per_run, "run_id", "left")
+    r = resolved_runs.join(per_run, "run_id", "left")
     zero = F.lit(0).cast("bigint")
     r = r.select(
         *[c for c in r.columns if c not in ("responses", "bad_status", "bad_body", "quotes")],
@@ -214,15 +223,20 @@ def strict_response_load(spark: SparkSession, folder: str) -> DataFrame:
     loaded by some good run holds the row of the latest such run; all other
     stored rows stay, repeats included."""
     checked = checked_responses(spark, folder)
-    good = _run_context(run_verdicts(spark, folder, checked), "strict_ok")
+    latest = strict_latest_rows(checked, runs(spark, folder))
+    stored = read_table(spark, folder, STOCK_HISTORY).select(*TABLE_COLUMNS)
+    return without_keys(stored, latest).unionByName(latest)
+
+
+def strict_latest_rows(checked: DataFrame, resolved_runs: DataFrame) -> DataFrame:
+    """Per (ticker, hour_key) loaded by some strict-good run, the row of the latest such run."""
+    good = _run_context(verdicts_of(resolved_runs, checked), "strict_ok")
     rows = strict_run_rows(strict_first_rows(checked, good), good)
     payload = [c for c in TABLE_COLUMNS if c not in ("ticker", "hour_key")]
     latest = rows.groupBy("ticker", "hour_key").agg(
         F.max(F.struct("started_at", "run_id", *payload)).alias("_w")
     )
-    latest = latest.select("ticker", "hour_key", *[F.col(f"_w.{c}").alias(c) for c in payload]).select(*TABLE_COLUMNS)
-    stored = read_table(spark, folder, STOCK_HISTORY).select(*TABLE_COLUMNS)
-    return without_keys(stored, latest).unionByName(latest)
+    return latest.select("ticker", "hour_key", *[F.col(f"_w.{c}").alias(c) for c in payload]).select(*TABLE_COLUMNS)
 
 
 def run_band_alerts(spark: SparkSession, folder: str) -> DataFrame:
