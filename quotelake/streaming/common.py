@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.schema import FEED_SCHEMA
@@ -32,7 +33,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All micro-batch folders under ``root`` with their ``stream_batch`` number (empty if none yet)."""
-    full = schema.add(BATCH_COLUMN, "long") if BATCH_COLUMN not in schema.fieldNames() else schema
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         return spark.read.schema(full).parquet(root)
     except Exception as err:  # no batch written yet
