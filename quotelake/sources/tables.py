@@ -22,6 +22,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Responses with repeated records (same ``response_id``) kept once."""
-    return responses.dropDuplicates(["response_id"])
+def distinct_responses(responses: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Responses with repeated records (same ``response_id``) kept once.
+
+    The deduplication shuffle is an explicit hash repartition by
+    ``response_id`` into the session's shuffle partitions: parsing the bodies
+    afterwards is CPU-heavy, and adaptive execution would otherwise merge the
+    (small in bytes) partitions into very few tasks.
+    """
+    n = partitions or int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return responses.repartition(n, "response_id").dropDuplicates(["response_id"])
