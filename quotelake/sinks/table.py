@@ -113,10 +113,9 @@ def replace_hours(
         require_no_violations(df)
     _overwrite_staged(spark, target, df)
     if hours:
-        present = {r[0] for r in df.select(HOUR).distinct().collect()}
-        for h in hours:
-            if h not in present:
-                delete_hour(spark, target, h)
+        listed = df.sparkSession.createDataFrame([(h,) for h in hours], f"{HOUR} string")
+        for row in listed.join(df.select(HOUR).distinct(), HOUR, "left_anti").collect():
+            delete_hour(spark, target, row[0])
 
 
 def upsert(spark: SparkSession, df: DataFrame, target: str, keys: Sequence[str] = KEYS, check: bool = True) -> None:
