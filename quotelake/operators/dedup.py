@@ -43,17 +43,27 @@ def keep_first(
 ) -> DataFrame:
     """Keep the row with the least ``order`` per key; a null key value is one key.
 
-    ``order`` must identify a row within its key. ``dropped_as`` names the
-    count of the key's other rows. Implemented as ``min`` over a struct led by
-    the order columns, which aggregates partially before the shuffle.
+    ``order`` must identify a row. Both forms combine map-side, so a hot key
+    costs one row per task before the shuffle. ``dropped_as`` names the count
+    of the key's other rows.
+
+    * One order column (an arrival number): a narrow aggregation finds each
+      key's least value, then the chosen rows are fetched by a join on that
+      unique, evenly spread column, so no wide rows are sorted and the
+      full-row shuffle is never skewed.
+    * Several order columns: ``min`` over a struct led by the order columns,
+      in one aggregation. This suits rows built from large expressions (such
+      as parsed JSON), where a self-join would make the optimizer copy them.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    aggs = [F.min(packed).alias("_first")]
-    if dropped_as:
-        aggs.append((F.count(F.lit(1)) - 1).alias(dropped_as))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col(f"_first.{c}").alias(c) for c in (*order, *rest)]
+    if len(order) == 1:
+        firsts = df.groupBy(*keys).agg(F.min(order[0]).alias(order[0]), (F.count(F.lit(1)) - 1).alias("_dropped"))
+        out = df.join(firsts.select(order[0], "_dropped").hint("shuffle_hash"), list(order))
+        cols = [F.col(c) for c in (*keys, *order, *rest)]
+    else:
+        packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+        out = df.groupBy(*keys).agg(F.min(packed).alias("_first"), (F.count(F.lit(1)) - 1).alias("_dropped"))
+        cols = [F.col(k) for k in keys] + [F.col(f"_first.{c}").alias(c) for c in (*order, *rest)]
     if dropped_as:
-        cols.append(F.col(dropped_as))
+        cols.append(F.col("_dropped").alias(dropped_as))
     return out.select(*cols)

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,15 +82,22 @@ def _bucket(v: Column) -> Column:
 
 
 def exact_quantiles(
-    values: DataFrame, by: Sequence[str] = (), probs: Sequence[float] = QUARTILES, names: Sequence[str] = _Q_NAMES
+    values: DataFrame,
+    by: Sequence[str] = (),
+    probs: Sequence[float] = QUARTILES,
+    names: Sequence[str] = _Q_NAMES,
+    counted: bool = False,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per (``by``, ``column_name``), interpolated linearly.
 
     ``values`` holds ``by`` columns, ``column_name`` and a non-null double
-    ``value``. See the module notes for the bucketed plan.
+    ``value`` (and, when ``counted``, its row count ``_c``). See the module
+    notes for the bucketed plan.
     """
     key = [*by, "column_name"]
-    counts = values.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _bucket(F.col("value")))
+    if not counted:
+        values = values.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("_c"))
+    counts = values.withColumn("_b", _bucket(F.col("value")))
     buckets = counts.groupBy(*key, "_b").agg(F.sum("_c").alias("_bc"))
     w_key = Window.partitionBy(*key)
     w_run = w_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -125,12 +133,58 @@ def exact_quantiles(
     return picked.select(*out)
 
 
+def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per (group, column, value): the number of rows. Null and NaN count as a null value,
+    so every (group, column) pair appears even when it has no values."""
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("column_pos"), _clean(c).alias("value")) for i, c in enumerate(columns)]
+    )
+    long = df.select(*by, F.inline(cells))
+    return long.groupBy(*by, "column_name", "column_pos", "value").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once for several consumers.
+
+    Joins add inferred filters that Catalyst pushes below aggregations, so
+    branches of one plan rarely share a shuffle. A reliable checkpoint in the
+    session's shared checkpoint folder cuts the lineage and survives executor
+    loss; without a configured folder the frame is persisted instead.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Exact summary statistics, one row per (group, column)."""
-    m = moments(df, columns, by)
-    q = exact_quantiles(long_values(df, columns, by), by)
-    joined = m.join(q, [*by, "column_name"], "left")
-    return joined.select(*by, "column_name", "column_pos", *STAT_COLUMNS)
+    """Exact summary statistics, one row per (group, column).
+
+    The source is read once: everything derives from its distinct-value counts,
+    materialized once. The deviation is computed in two passes (mean first,
+    then squared deviations), which stays accurate for large values with small
+    spread.
+    """
+    key = [*by, "column_name"]
+    counts = materialize(value_counts(df, columns, by))
+    present = F.col("value").isNotNull()
+    basic = counts.groupBy(*key, "column_pos").agg(
+        F.sum(F.when(present, F.col("_c")).otherwise(0)).alias("n"),
+        F.sum(F.col("_c") * F.col("value")).alias("_total"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ).withColumn("mean", F.when(F.col("n") > 0, F.col("_total") / F.col("n")))
+    # No filter on counts: a filter on a grouping column would be pushed below
+    # the aggregation and re-read the source; null values carry no weight instead.
+    spread = (
+        counts.join(basic.select(*key, "mean"), key)
+        .groupBy(*key)
+        .agg(F.sum(F.col("_c") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("_m2"))
+    )
+    q = exact_quantiles(counts.select(*key, "value", F.when(present, F.col("_c")).otherwise(0).alias("_c")), by, counted=True)
+    out = basic.join(spread, key, "left").join(q, key, "left")
+    std = F.when(F.col("n") > 1, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
+    return out.select(*by, "column_name", "column_pos", F.col("n").cast("bigint").alias("n"), "mean", std.alias("std"), "min", "p25", "p50", "p75", "max")
 
 
 def describe_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:

@@ -20,7 +20,7 @@ from quotelake.operators.enrich import LENIENT, STRICT, clock_literal, table_row
 from quotelake.functions.keys import batch_id as batch_id_of
 from quotelake.operators.quality import any_missing, missing_fields
 from quotelake.schema import FEED_SCHEMA, QUOTE_FIELDS, TABLE_SCHEMA
-from quotelake.streaming.common import read_batches, read_feed_stream, run_available, with_hour, write_batch
+from quotelake.streaming.common import BATCH_COLUMN, read_batches, read_feed_stream, run_available, with_hour, write_batch
 
 _FIRST_SCHEMA = T.StructType(
     [T.StructField("ticker", T.StringType()), T.StructField("hour_key", T.StringType())]
@@ -56,8 +56,10 @@ def run_strict_feed_load(spark: SparkSession, source: str, first_path: str, chec
 
 def decided_first_rows(spark: SparkSession, first_path: str) -> DataFrame:
     """Each key's deciding row: the least-seq candidate over all stored batches."""
-    cand = read_batches(spark, first_path, _FIRST_SCHEMA).drop("stream_batch")
-    return keep_first(cand, keys=("ticker", "hour_key"), order=("seq",), dropped_as=None)
+    # A key is re-emitted by every trigger that touches it, so (seq, batch) identifies a candidate.
+    cand = read_batches(spark, first_path, _FIRST_SCHEMA)
+    first = keep_first(cand, keys=("ticker", "hour_key"), order=("seq", BATCH_COLUMN), dropped_as=None)
+    return first.drop(BATCH_COLUMN)
 
 
 def read_strict_table(spark: SparkSession, first_path: str, clock: str, token: str) -> DataFrame:
