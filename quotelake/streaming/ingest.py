@@ -4,10 +4,11 @@ Responses land over time, possibly late and possibly recorded twice. After
 every landed response is consumed, the table must equal the strict multi-run
 load over all of them, however arrivals were grouped, so each micro-batch:
 
-1. stores its responses (the landed store, one folder per batch);
+1. stores its responses (the landed store, one folder per batch, partitioned
+   by the hour of each response's run);
 2. finds the hours of the runs it received responses for;
 3. recomputes those hours from the starting table and every landed response
-   of every run of those hours (a run whose bad response lands late stops
+   of every run of those hours, reading only those hours' partitions (a run whose bad response lands late stops
    loading, and a late response cannot beat a run that started later);
 4. writes the recomputed hours as a new version, with the list of hours it
    rewrote, so an hour that ends up empty is recorded too.
@@ -29,7 +30,7 @@ from quotelake.plans.runs import resolve_runs, strict_latest_rows
 from quotelake.schema import TABLE_COLUMNS, TABLE_SCHEMA
 from quotelake.sources import responses as rsp
 from quotelake.sources.tables import distinct_responses
-from quotelake.streaming.common import BATCH_COLUMN, read_batches, run_available, write_batch
+from quotelake.streaming.common import BATCH_COLUMN, batch_dir, read_batches, run_available, write_batch
 
 RESPONSE_SCHEMA = T.StructType(
     [
@@ -44,6 +45,7 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 _HOURS_SCHEMA = T.StructType([T.StructField("hour_key", T.StringType())])
+_LANDED_SCHEMA = T.StructType(list(RESPONSE_SCHEMA.fields) + [T.StructField("hour_key", T.StringType())])
 
 
 def _paths(state: str) -> tuple[str, str, str]:
@@ -53,24 +55,22 @@ def _paths(state: str) -> tuple[str, str, str]:
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, load_runs: DataFrame, base: DataFrame, state: str) -> None:
     """Apply one micro-batch of landed responses (see the module notes)."""
     landed_path, rows_path, hours_path = _paths(state)
-    write_batch(batch.select(*RESPONSE_SCHEMA.fieldNames()), landed_path, batch_id)
-    landed = read_batches(spark, landed_path, T.StructType(list(RESPONSE_SCHEMA.fields)))
-    landed = distinct_responses(landed.filter(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN))
-
     runs = resolve_runs(load_runs)
-    arrived = landed.join(
-        read_batches(spark, landed_path, T.StructType(list(RESPONSE_SCHEMA.fields)))
-        .filter(F.col(BATCH_COLUMN) == batch_id)
-        .select("run_id")
-        .distinct(),
-        "run_id",
-        "left_semi",
+    # The landed store is partitioned by the hour of each response's run, so a
+    # batch reads back only the hours it touches.
+    tagged = batch.select(*RESPONSE_SCHEMA.fieldNames()).join(runs.select("run_id", "hour_key"), "run_id", "left")
+    tagged.write.mode("overwrite").partitionBy("hour_key").parquet(batch_dir(landed_path, batch_id))
+    hours = (
+        spark.read.schema(_LANDED_SCHEMA)
+        .parquet(batch_dir(landed_path, batch_id))
+        .select("hour_key")
+        .filter(F.col("hour_key").isNotNull())
+        .distinct()
     )
-    hours = runs.join(arrived.select("run_id").distinct(), "run_id", "left_semi").filter(
-        F.col("hour_key").isNotNull()
-    ).select("hour_key").distinct()
+    landed = read_batches(spark, landed_path, _LANDED_SCHEMA).filter(F.col(BATCH_COLUMN) <= batch_id)
+    landed = distinct_responses(landed.join(hours, "hour_key", "left_semi").select(*RESPONSE_SCHEMA.fieldNames()))
     hour_runs = runs.join(hours, "hour_key", "left_semi")
-    checked = rsp.with_body_check(landed.join(hour_runs.select("run_id"), "run_id", "left_semi"))
+    checked = rsp.with_body_check(landed)
     latest = strict_latest_rows(checked, hour_runs)
     base_hours = base.join(hours, "hour_key", "left_semi")
     content = without_keys(base_hours, latest).unionByName(latest)
