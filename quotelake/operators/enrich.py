@@ -67,6 +67,16 @@ def to_table_rows(df: DataFrame, rule: str, insertion_date: Column, batch_id: Co
     return df.select(*table_row_exprs(rule, insertion_date, batch_id))
 
 
+def with_batch_id(df: DataFrame, token: str, name: str = "batch_id") -> DataFrame:
+    """Tag every row of a run with the run token's lineage number."""
+    return df.withColumn(name, batch_id_of(F.lit(token)))
+
+
+def with_insertion_date(df: DataFrame, at: datetime | str, name: str = "insertion_date") -> DataFrame:
+    """Tag every row with the run's load time (one value per run, zone-free)."""
+    return df.withColumn(name, clock_literal(at))
+
+
 def to_table_rows_for_run(df: DataFrame, rule: str, clock: datetime | str, token: str) -> DataFrame:
     """:func:`to_table_rows` for one run given its clock and lineage token."""
     return to_table_rows(df, rule, clock_literal(clock), batch_id_of(F.lit(token)))

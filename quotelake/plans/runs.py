@@ -24,12 +24,12 @@ from quotelake.functions.keys import batch_id, resolve_hour_key
 from quotelake.operators import alerts, quality, stats
 from quotelake.operators.dedup import dedup_exact, keep_first
 from quotelake.operators.enrich import LENIENT, STRICT, table_row_exprs
-from quotelake.operators.numbering import dense_index
 from quotelake.operators.reload import without_hours, without_keys
 from quotelake.plans import sql
 from quotelake.plans.feed import _ANY_MISSING, _MISSING_LIST, _describe_sql, _table_select
 from quotelake.schema import JSON_NAMES, LOAD_NUMERIC_COLUMNS, QUOTE_FIELDS, TABLE_COLUMNS
 from quotelake.sources import responses as rsp
+from quotelake.sources.fetch import batch_symbols
 from quotelake.sources.tables import (
     LOAD_RUNS,
     QUOTE_FEED,
@@ -134,15 +134,7 @@ def strict_run_rows(first: DataFrame, good: DataFrame) -> DataFrame:
 
 def symbol_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered watchlist cut into consecutive request groups of three symbols."""
-    w = dense_index(read_table(spark, folder, WATCHLIST), "pos", index_as="i")
-    grouped = w.groupBy(F.floor(F.col("i") / REQUEST_GROUP_SIZE).cast("bigint").alias("batch_no")).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "symbol"))).alias("_members")
-    )
-    return grouped.select(
-        "batch_no",
-        F.array_join(F.transform("_members", lambda m: m["symbol"]), ",").alias("symbols"),
-        F.size("_members").cast("int").alias("n_symbols"),
-    )
+    return batch_symbols(read_table(spark, folder, WATCHLIST), REQUEST_GROUP_SIZE)
 
 
 def run_keys_and_lineage(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,32 @@ RESPONSE_SCHEMA = T.StructType(
 )
 
 
+def batch_symbols(watchlist: DataFrame, size: int = 3, pos: str = "pos", symbol: str = "symbol") -> DataFrame:
+    """Cut an ordered symbol list into consecutive request groups of ``size``.
+
+    Rows are numbered in ``pos`` order from 0 and row ``i`` joins group
+    ``i // size``; symbols are comma-joined exactly as stored, so the last
+    group may be short. Numbering uses value ranges of the unique ``pos``
+    (no single-partition window), and each group is assembled from at most
+    ``size`` rows.
+    """
+    from pyspark.sql import functions as F
+
+    from quotelake.operators.numbering import dense_index
+
+    if size < 1:
+        raise ValueError("group size must be positive")
+    numbered = dense_index(watchlist, pos, index_as="_i")
+    grouped = numbered.groupBy(F.floor(F.col("_i") / size).cast("bigint").alias("batch_no")).agg(
+        F.array_sort(F.collect_list(F.struct(pos, symbol))).alias("_members")
+    )
+    return grouped.select(
+        "batch_no",
+        F.array_join(F.transform("_members", lambda m: m[symbol]), ",").alias("symbols"),
+        F.size("_members").cast("int").alias("n_symbols"),
+    )
+
+
 def fetch_quotes(batches: DataFrame, transport: Transport, parallelism: int | None = None) -> DataFrame:
     """One response row per request group: ``batch_no``, ``symbols``, ``status``,
     ``body`` and the zone-free UTC time the response was received.
