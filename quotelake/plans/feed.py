@@ -145,6 +145,20 @@ def unconvertible_values(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("column_name", "raw_value", "rows", tolerant_ok.alias("tolerant_ok"))
 
 
+# A quote is stale when its last trade is more than this many hours older than its fetch time.
+STALE_AFTER_HOURS = 24
+
+
+def stale_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed quotes whose last trade (parsed tolerantly) is more than a day older
+    than their fetch time: prices that alerts and loads should not trust as
+    current. Quotes without a readable last trade are not judged."""
+    f = feed(spark, folder).withColumn("last_trade", parse_time_tolerant("last_trade_time"))
+    age_us = F.expr("timestampdiff(MICROSECOND, last_trade, observed_at)")
+    stale = f.withColumn("stale_hours", age_us / F.lit(3.6e9)).filter(F.col("stale_hours") > STALE_AFTER_HOURS)
+    return stale.select("seq", "hour_key", "ticker", "price", "observed_at", "last_trade", "stale_hours")
+
+
 # --------------------------------------------------------------------------- band breaches
 
 
@@ -365,6 +379,13 @@ SELECT ticker, hour_key, seq, observed_at, {', '.join(f for f in QUOTE_FIELDS if
 FROM first_rows
 """
 
+STALE_QUOTES_SQL = f"""
+WITH {_FEED}, t AS (SELECT *, {sql.tolerant_time('last_trade_time')} AS last_trade FROM feed)
+SELECT seq, hour_key, ticker, price, observed_at, last_trade,
+  (epoch_us(observed_at) - epoch_us(last_trade)) / 3.6e9 AS stale_hours
+FROM t WHERE (epoch_us(observed_at) - epoch_us(last_trade)) / 3.6e9 > 24
+"""
+
 BAND_BREACHES_SQL = f"""
 WITH {_FEED}, {_DEDUP}
 SELECT seq, hour_key, ticker, price, CASE WHEN price > 50 THEN 'SELL' ELSE 'BUY' END AS side
