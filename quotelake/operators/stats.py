@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.operators.reuse import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 _Q_NAMES = ("p25", "p50", "p75")
 BUCKETS_PER_E = 64
@@ -143,20 +144,6 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return long.groupBy(*by, "column_name", "column_pos", "value").agg(F.count(F.lit(1)).alias("_c"))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once for several consumers.
-
-    Joins add inferred filters that Catalyst pushes below aggregations, so
-    branches of one plan rarely share a shuffle. A reliable checkpoint in the
-    session's shared checkpoint folder cuts the lineage and survives executor
-    loss; without a configured folder the frame is persisted instead.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact summary statistics, one row per (group, column).
 

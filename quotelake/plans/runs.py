@@ -25,6 +25,7 @@ from quotelake.operators import alerts, quality, stats
 from quotelake.operators.dedup import dedup_exact, keep_first
 from quotelake.operators.enrich import LENIENT, STRICT, table_row_exprs
 from quotelake.operators.reload import without_hours, without_keys
+from quotelake.operators.reuse import materialize
 from quotelake.plans import sql
 from quotelake.plans.feed import _ANY_MISSING, _MISSING_LIST, _describe_sql, _table_select
 from quotelake.schema import JSON_NAMES, LOAD_NUMERIC_COLUMNS, QUOTE_FIELDS, TABLE_COLUMNS
@@ -75,9 +76,15 @@ def checked_responses(spark: SparkSession, folder: str) -> DataFrame:
     return rsp.with_body_check(distinct_responses(read_table(spark, folder, QUOTE_RESPONSES)))
 
 
-def response_quotes(checked: DataFrame) -> DataFrame:
-    """One raw quote row per data element of every good body."""
-    return rsp.explode_quotes(checked, ["response_id", "run_id", "batch_no", "status", "observed_at"])
+def response_quotes(checked: DataFrame, only_good: bool = True) -> DataFrame:
+    """One raw quote row per data element of every good body (see ``explode_quotes``)."""
+    return rsp.explode_quotes(checked, ["response_id", "run_id", "batch_no", "status", "observed_at"], only_good=only_good)
+
+
+def good_run_quotes(checked: DataFrame, good: DataFrame, columns: list[str]) -> DataFrame:
+    """Quotes of runs that passed their checks. Such runs have only good bodies,
+    so the per-field body validation is not repeated here."""
+    return response_quotes(checked, only_good=False).join(good.select("run_id", *columns), "run_id")
 
 
 def run_verdicts(spark: SparkSession, folder: str, checked: DataFrame | None = None) -> DataFrame:
@@ -112,14 +119,14 @@ def _run_context(verdicts: DataFrame, rule_ok: str) -> DataFrame:
 def lenient_run_rows(checked: DataFrame, good: DataFrame) -> DataFrame:
     """Per lenient-good run, its stored-table rows: its quotes deduplicated on all
     fields, with the run's hour key, lineage number and start time as load time."""
-    quotes = dedup_exact(response_quotes(checked), scope=("run_id",), first=(), count_as=None)
-    joined = quotes.join(good.select("run_id", "hour_key", "batch_id", "started_at"), "run_id")
+    quotes = good_run_quotes(checked, good, ["hour_key", "batch_id", "started_at"])
+    joined = dedup_exact(quotes, scope=("run_id", "hour_key", "batch_id", "started_at"), first=(), count_as=None)
     return joined.select("run_id", "started_at", *table_row_exprs(LENIENT, F.col("started_at"), F.col("batch_id")))
 
 
 def strict_first_rows(checked: DataFrame, good: DataFrame) -> DataFrame:
     """Per strict-good run, its first quote per ticker in (batch_no, position) order."""
-    quotes = response_quotes(checked).join(good.select("run_id", "hour_key"), "run_id")
+    quotes = good_run_quotes(checked, good, ["hour_key"])
     return keep_first(quotes, keys=("run_id", "ticker"), order=("batch_no", "position", "response_id"), dropped_as=None)
 
 
@@ -215,7 +222,7 @@ def strict_response_load(spark: SparkSession, folder: str) -> DataFrame:
     loaded by some good run holds the row of the latest such run; all other
     stored rows stay, repeats included."""
     checked = checked_responses(spark, folder)
-    latest = strict_latest_rows(checked, runs(spark, folder))
+    latest = materialize(strict_latest_rows(checked, runs(spark, folder)))
     stored = read_table(spark, folder, STOCK_HISTORY).select(*TABLE_COLUMNS)
     return without_keys(stored, latest).unionByName(latest)
 
@@ -236,7 +243,7 @@ def run_band_alerts(spark: SparkSession, folder: str) -> DataFrame:
     furthest below that run's own band, as alert rows."""
     checked = checked_responses(spark, folder)
     good = _run_context(run_verdicts(spark, folder, checked), "lenient_ok").filter("band_ok")
-    quotes = response_quotes(checked).join(good.select("run_id", "hour_key", "band_low", "band_high"), "run_id")
+    quotes = good_run_quotes(checked, good, ["hour_key", "band_low", "band_high"])
     out = alerts.price_alerts(quotes, low="band_low", high="band_high", by=("run_id", "hour_key"))
     return out.select("run_id", "hour_key", "side", "ticker", "price", "subject", "body")
 

@@ -96,9 +96,14 @@ def quote_value(e: Column, field: str) -> Column:
     return F.try_variant_get(e, json_path(field), t).alias(field)
 
 
-def explode_quotes(checked: DataFrame, keep: list[str], position_as: str = "position") -> DataFrame:
-    """One row per element of the data array of every good body, with its 0-based position."""
-    good = checked.filter(F.col("good_body"))
+def explode_quotes(checked: DataFrame, keep: list[str], position_as: str = "position", only_good: bool = True) -> DataFrame:
+    """One row per element of the data array of every good body, with its 0-based position.
+
+    With ``only_good=False`` the body verdict is not evaluated: callers that
+    keep only responses already known to be good (for example those of runs
+    that passed their checks) save the per-field validation.
+    """
+    good = checked.filter(F.col("good_body")) if only_good else checked
     exploded = good.select(*keep, F.posexplode("_data").alias(position_as, "_e"))
     return exploded.select(
         *keep, F.col(position_as).cast("int").alias(position_as), *[quote_value(F.col("_e"), f) for f in QUOTE_FIELDS]

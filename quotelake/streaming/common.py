@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.functions.keys import hour_key
 from quotelake.schema import FEED_SCHEMA
 
 BATCH_COLUMN = "stream_batch"
@@ -50,9 +50,6 @@ def run_available(query: StreamingQuery) -> None:
 
 
 def with_hour(df: DataFrame) -> DataFrame:
-    from quotelake.functions.keys import hour_key
-
+    """Tag each feed row with its snapshot hour."""
     return df.withColumn("hour_key", hour_key("observed_at"))
 
-
-__all__ = ["F"]

@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators import alerts, quality, stats
@@ -178,4 +177,3 @@ def test_alert_scan_reads_only_needed_columns(spark, sf0001):
     plan = feed.hourly_band_alerts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     schema = plan[plan.index("ReadSchema: ") :].split("\n")[0]
     assert "price" in schema and "observed_at" in schema and "name" not in schema and "volume" not in schema
-    assert F is not None

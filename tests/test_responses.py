@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 
 from quotelake.sources import responses as rsp
 
@@ -77,4 +76,3 @@ def test_unreturned_symbols_compare_exactly(spark):
     body = json.dumps({"data": [{"ticker": "AAA"}, {"ticker": "bbb"}]})
     got = {r["symbol"] for r in rsp.unreturned(check(spark, [body])).collect()}
     assert got == {"BBB"}
-    assert F is not None

@@ -6,12 +6,11 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from quotelake.operators import alerts as alert_ops
 from quotelake.operators.dedup import dedup_exact, keep_first
 from quotelake.plans.feed import RUN_CLOCK, RUN_TOKEN, lenient_rows, strict_rows
-from quotelake.schema import FEED_SCHEMA, QUOTE_FIELDS, TABLE_COLUMNS, TABLE_SCHEMA
+from quotelake.schema import FEED_SCHEMA, TABLE_COLUMNS, TABLE_SCHEMA
 from quotelake.streaming import alerts, feed_loads, ingest
 from quotelake.functions.keys import hour_key
 from tests.compare import _same, rows_of
@@ -137,4 +136,3 @@ def test_incremental_ingest_equals_strict_reload(spark, scratch_dir):
     prices = {(r["ticker"], r["hour_key"]): r["price"] for r in got.collect()}
     assert prices == {("Z", "2024_04_01_10_00"): None, ("A", "2024_04_01_10_00"): 1.0, ("B", "2024_04_01_10_00"): 2.0,
                       ("A", "2024_04_01_11_00"): 4.0}
-    assert QUOTE_FIELDS
