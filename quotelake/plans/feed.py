@@ -297,7 +297,7 @@ def hourly_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-rows SQL (DuckDB)
 
 _DOUBLE = set(FEED_NUMERIC_COLUMNS) - {"volume"}
 _ANY_MISSING = " OR ".join(

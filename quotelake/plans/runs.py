@@ -288,7 +288,7 @@ def run_load_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-rows SQL (DuckDB)
 
 _NUM_KINDS = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
 

@@ -1,4 +1,4 @@
-"""Reusable DuckDB SQL fragments for the reference queries."""
+"""Reusable DuckDB SQL fragments for the expected-rows queries."""
 
 from quotelake.schema import QUOTE_FIELDS
 

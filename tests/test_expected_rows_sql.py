@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows DuckDB computes over the same tables."""
+"""Every job with expected-rows SQL returns exactly the rows DuckDB computes over the same tables."""
 
 from __future__ import annotations
 
