@@ -26,7 +26,7 @@ def _folders():
 
 @pytest.mark.parametrize("folder_name", _folders())
 @pytest.mark.parametrize("module,name", JOBS, ids=[n[:-4].lower() for _, n in JOBS])
-def test_job_matches_reference_sql(spark, module, name, folder_name):
+def test_job_matches_expected_rows_sql(spark, module, name, folder_name):
     folder = os.path.join(data_root(), folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"no {folder_name} tables")
