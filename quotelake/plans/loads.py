@@ -16,6 +16,7 @@ from quotelake.plans import feed as feed_jobs
 from quotelake.plans import runs as run_jobs
 from quotelake.schema import LOAD_NUMERIC_COLUMNS
 from quotelake.sinks import table
+from quotelake.sources import responses as rsp
 
 
 def load_feed_lenient(
@@ -81,3 +82,12 @@ def load_responses_strict(spark: SparkSession, folder: str, target: str, check:
     latest = run_jobs.strict_latest_rows(checked, resolved)
     table.upsert(spark, latest, target, check=check)
     return run_jobs.strict_run_rejects(spark, folder), run_jobs.strict_run_statistics(spark, folder)
+
+
+def quarantine_responses(spark: SparkSession, folder: str, path: str) -> None:
+    """Write every response that cannot be loaded (status other than 200 or a bad
+    body) to its own Parquet table at ``path``, with the reasons, replacing
+    what is there. Loads skip these responses, or their whole run."""
+    checked = run_jobs.checked_responses(spark, folder)
+    bad = rsp.quarantine(checked).drop("_data", "good_body")
+    bad.write.mode("overwrite").parquet(path)

@@ -29,6 +29,7 @@ from quotelake.operators.reload import without_keys
 from quotelake.plans.runs import resolve_runs, strict_latest_rows
 from quotelake.schema import TABLE_COLUMNS, TABLE_SCHEMA
 from quotelake.sources import responses as rsp
+from quotelake.sinks import table
 from quotelake.sources.tables import distinct_responses
 from quotelake.streaming.common import BATCH_COLUMN, batch_dir, read_batches, run_available, write_batch
 
@@ -52,8 +53,22 @@ def _paths(state: str) -> tuple[str, str, str]:
     return os.path.join(state, "landed"), os.path.join(state, "rows"), os.path.join(state, "hours")
 
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, load_runs: DataFrame, base: DataFrame, state: str) -> None:
-    """Apply one micro-batch of landed responses (see the module notes)."""
+def ingest_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    load_runs: DataFrame,
+    base: DataFrame,
+    state: str,
+    target: str | None = None,
+) -> None:
+    """Apply one micro-batch of landed responses (see the module notes).
+
+    With a ``target`` catalog table (partitioned by hour), the recomputed hours
+    also replace those hours there, and hours left empty are dropped, which
+    upserts the batch into the stored table; replaying the batch writes the
+    same hours again.
+    """
     landed_path, rows_path, hours_path = _paths(state)
     runs = resolve_runs(load_runs)
     # The landed store is partitioned by the hour of each response's run, so a
@@ -76,6 +91,10 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, load_runs
     content = without_keys(base_hours, latest).unionByName(latest)
     write_batch(hours, hours_path, batch_id)
     write_batch(content, rows_path, batch_id)
+    if target:
+        written = spark.read.schema(TABLE_SCHEMA).parquet(batch_dir(rows_path, batch_id))
+        touched = [r[0] for r in spark.read.schema(_HOURS_SCHEMA).parquet(batch_dir(hours_path, batch_id)).collect()]
+        table.replace_hours(spark, written, target, hours=touched, check=False)
 
 
 def start_response_ingest(
@@ -87,6 +106,7 @@ def start_response_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    target: str | None = None,
 ):
     """Start (or resume) ingestion of landed response files (Parquet) from ``source``."""
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
@@ -95,7 +115,7 @@ def start_response_ingest(
     stream = reader.parquet(source)
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-            lambda df, batch_id: ingest_batch(spark, df, batch_id, load_runs, base, state)
+            lambda df, batch_id: ingest_batch(spark, df, batch_id, load_runs, base, state, target)
         )
     )
     return writer.trigger(availableNow=True).start() if available_now else writer.start()

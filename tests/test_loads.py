@@ -53,3 +53,13 @@ def test_feed_load_with_violations_is_refused_before_writing(spark, sf0001):
     with pytest.raises(ValueError):
         loads.load_feed_lenient(spark, sf0001, target)
     assert table.read_stored(spark, target).count() == before
+
+
+def test_quarantine_is_written_to_its_own_table(spark, sf0001, scratch_dir):
+    import os
+
+    path = os.path.join(scratch_dir, "quarantine")
+    loads.quarantine_responses(spark, sf0001, path)
+    back = spark.read.parquet(path)
+    assert back.count() == runs.bad_response_quarantine(spark, sf0001).count()
+    assert {"response_id", "body", "bad_status", "bad_body"} <= set(back.columns)

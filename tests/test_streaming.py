@@ -11,6 +11,7 @@ from quotelake.operators import alerts as alert_ops
 from quotelake.operators.dedup import dedup_exact, keep_first
 from quotelake.plans.feed import RUN_CLOCK, RUN_TOKEN, lenient_rows, strict_rows
 from quotelake.schema import FEED_SCHEMA, TABLE_COLUMNS, TABLE_SCHEMA
+from quotelake.sinks import table
 from quotelake.streaming import alerts, feed_loads, ingest
 from quotelake.functions.keys import hour_key
 from tests.compare import _same, rows_of
@@ -122,17 +123,21 @@ def test_incremental_ingest_equals_strict_reload(spark, scratch_dir):
         TABLE_SCHEMA,
     )
     src, state, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "state", "ckpt"))
+    target = f"ingested_{os.path.basename(scratch_dir).replace('-', '_')}"
+    table.ensure_table(spark, target)
+    table.append(spark, base, target, check=False)
     all_rows = []
     for inst in installments:
         all_rows += inst
         spark.createDataFrame(inst, ingest.RESPONSE_SCHEMA).write.mode("append").parquet(src)
-        ingest.run_response_ingest(spark, src, runs, base, state, ckpt, max_files_per_trigger=1)
-    ingest.run_response_ingest(spark, src, runs, base, state, ckpt)
+        ingest.run_response_ingest(spark, src, runs, base, state, ckpt, max_files_per_trigger=1, target=target)
+    ingest.run_response_ingest(spark, src, runs, base, state, ckpt, target=target)
     got = ingest.read_ingested(spark, base, state)
     checked = with_body_check(spark.createDataFrame(all_rows, ingest.RESPONSE_SCHEMA).dropDuplicates(["response_id"]))
     latest = strict_latest_rows(checked, resolve_runs(runs))
     want = without_keys(base, latest).unionByName(latest)
     assert same(got, want)
+    assert same(table.read_stored(spark, target), want)
     prices = {(r["ticker"], r["hour_key"]): r["price"] for r in got.collect()}
     assert prices == {("Z", "2024_04_01_10_00"): None, ("A", "2024_04_01_10_00"): 1.0, ("B", "2024_04_01_10_00"): 2.0,
                       ("A", "2024_04_01_11_00"): 4.0}
