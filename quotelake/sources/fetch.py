@@ -78,6 +78,17 @@ def fetch_quotes(batches: DataFrame, transport: Transport, parallelism: int | No
     return batches.select("batch_no", "symbols").repartition(n, "batch_no").mapInPandas(call, RESPONSE_SCHEMA)
 
 
+def fetch_and_store(batches: DataFrame, transport: Transport, path: str, parallelism: int | None = None) -> DataFrame:
+    """Fetch every request group once, store the responses as Parquet at ``path``
+    (which must not exist yet), and return the stored copy.
+
+    Everything downstream reads the stored responses, so recomputing a lost
+    partition later never calls the service again.
+    """
+    fetch_quotes(batches, transport, parallelism).write.mode("errorifexists").parquet(path)
+    return batches.sparkSession.read.parquet(path)
+
+
 def check_responses(responses: DataFrame, ok_status: int = 200) -> None:
     """Fail the run when any response has another status, before anything is written."""
     bad = responses.filter(responses.status.isNull() | (responses.status != ok_status)).limit(1).collect()

@@ -76,6 +76,16 @@ def test_fetch_calls_the_transport_per_group(spark):
         fetch.check_responses(spark.createDataFrame([(r["status"],) for r in got], "status int"))
 
 
+def test_fetched_responses_are_stored_once(spark, scratch_dir):
+    def transport(symbols):
+        return 200, json.dumps({"data": []})
+
+    watch = spark.createDataFrame([(0, "A"), (1, "B")], "pos long, symbol string")
+    stored = fetch.fetch_and_store(fetch.batch_symbols(watch, 3), transport, os.path.join(scratch_dir, "responses"))
+    assert stored.count() == 1 and stored.count() == 1
+    assert set(stored.columns) == {"batch_no", "symbols", "status", "body", "observed_at"}
+
+
 def test_unions(spark):
     a = spark.createDataFrame([(1, "x")], "n long, s string")
     b = spark.createDataFrame([(2.5, "y")], "n double, s string")
