@@ -107,9 +107,11 @@ def verdicts_of(resolved_runs: DataFrame, checked: DataFrame) -> DataFrame:
         *[c for c in r.columns if c not in ("responses", "bad_status", "bad_body", "quotes")],
         *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) for c in ("responses", "bad_status", "bad_body", "quotes")],
     )
-    return r.withColumn("lenient_ok", ~F.col("key_error") & (F.col("bad_status") == 0) & (F.col("bad_body") == 0)).withColumn(
-        "strict_ok", ~F.col("key_error") & (F.col("bad_body") == 0)
-    )
+    verdicts = r.withColumn(
+        "lenient_ok", ~F.col("key_error") & (F.col("bad_status") == 0) & (F.col("bad_body") == 0)
+    ).withColumn("strict_ok", ~F.col("key_error") & (F.col("bad_body") == 0))
+    # One row per run, consumed by several branches of every load: computed once.
+    return materialize(verdicts)
 
 
 def _run_context(verdicts: DataFrame, rule_ok: str) -> DataFrame:
