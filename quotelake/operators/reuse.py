@@ -11,10 +11,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Branches of one plan rarely share work: joins add inferred filters that
     Catalyst pushes below aggregations, so identical-looking subtrees differ.
-    A reliable checkpoint in the session's shared checkpoint folder cuts the
-    lineage and survives executor loss; without a configured folder the frame
-    is persisted instead.
+    The frame is cached (memory, spilling to disk) and checkpointed into the
+    session's shared checkpoint folder; the cache feeds the checkpoint write,
+    so the plan runs once, and the result no longer depends on its lineage, so
+    it survives executor loss. The cached copy stays for fast reads until the
+    session's cache is cleared (``spark.catalog.clearCache()``). Without a
+    configured checkpoint folder the frame is only cached.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return cached
+    return cached.checkpoint(eager=True)
