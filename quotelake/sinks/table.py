@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators.enrich import conform
 from quotelake.operators.quality import require_no_violations
@@ -118,16 +119,24 @@ def replace_hours(
             delete_hour(spark, target, row[0])
 
 
+def touched_hours(spark: SparkSession, target: str, df: DataFrame) -> DataFrame:
+    """The stored rows of the hours ``df`` touches, read with partition pruning.
+
+    The batch's hours are a short list (bounded by the batch's time span), so
+    they become a literal filter on the partition column, which prunes the
+    scan to those hour folders whatever the sizes involved."""
+    hours = [r[0] for r in df.select(HOUR).distinct().collect()]
+    return conform(spark.table(target).filter(F.col(HOUR).isin(hours)))
+
+
 def upsert(spark: SparkSession, df: DataFrame, target: str, keys: Sequence[str] = KEYS, check: bool = True) -> None:
     """Strict reload: stored rows whose key is in ``df`` are replaced by the batch's
     rows, the rest inserted; other tickers of touched hours keep their rows.
 
     Incoming keys must be unique. Only the touched hours are read (partition
-    pruning through the semi join) and rewritten."""
+    pruning) and rewritten."""
     require_unique_keys(df, keys)
     if check:
         require_no_violations(df)
-    existing = conform(spark.table(target))
-    touched = existing.join(df.select(HOUR).distinct(), [HOUR], "left_semi")
-    merged = without_keys(touched, df, keys).unionByName(conform(df))
+    merged = without_keys(touched_hours(spark, target, df), df, keys).unionByName(conform(df))
     _overwrite_staged(spark, target, merged)

@@ -110,3 +110,11 @@ def test_jdbc_append_round_trip(spark):
     r = back.filter("ticker = 'B'").first()
     assert r["last_trade_time"] == dt.datetime(2024, 4, 1, 10, 0, 0, 123456)
     assert dict(back.dtypes)["insertion_date"] == "timestamp_ntz"
+
+
+def test_upsert_reads_only_touched_hours(spark, target):
+    batch = rows(spark, [("A", "h1", 5.0)])
+    read = table.touched_hours(spark, target, batch)
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "h1" in plan[plan.index("PartitionFilters"):]
+    assert {r["hour_key"] for r in read.collect()} == {"h1"}
