@@ -33,15 +33,18 @@ def _ddl_columns() -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMA.fields)
 
 
-def ensure_table(spark: SparkSession, target: str) -> list[str]:
+def ensure_table(spark: SparkSession, target: str, buckets: int | None = None) -> list[str]:
     """Create the 24-column table, partitioned by hour, unless it exists; return its columns.
 
     The table option ``partitionOverwriteMode=dynamic`` makes an overwriting
-    insert replace only the hours it writes.
+    insert replace only the hours it writes. With ``buckets``, each hour is
+    also bucketed by ticker, so a ticker's rows share files and joins or
+    aggregations by ticker on the table can skip their shuffle.
     """
+    clustered = f" CLUSTERED BY (ticker) INTO {int(buckets)} BUCKETS" if buckets else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {target} ({_ddl_columns()}) USING parquet "
-        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({HOUR})"
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({HOUR}){clustered}"
     )
     return spark.table(target).columns
 

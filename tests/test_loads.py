@@ -63,3 +63,14 @@ def test_quarantine_is_written_to_its_own_table(spark, sf0001, scratch_dir):
     back = spark.read.parquet(path)
     assert back.count() == runs.bad_response_quarantine(spark, sf0001).count()
     assert {"response_id", "body", "bad_status", "bad_body"} <= set(back.columns)
+
+
+def test_bucketed_table_takes_the_same_upsert(spark, sf0001):
+    name = f"bucketed_{uuid.uuid4().hex[:10]}"
+    table.ensure_table(spark, name, buckets=4)
+    table.append(spark, stored(spark, sf0001), name, check=False)
+    batch = feed.strict_feed_load(spark, sf0001)
+    table.upsert(spark, batch, name, check=False)
+    assert same(table.read_stored(spark, name), upserted(stored(spark, sf0001), batch))
+    detail = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    assert "Num Buckets" in detail
