@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -105,3 +106,26 @@ def test_results_ignore_partitioning(spark):
     base = feed.feed(spark, folder)
     assert _rows_of(keep_first(base.repartition(1))) == _rows_of(keep_first(base.repartition(7, "price")))
     assert _rows_of(dedup_exact(base.repartition(5))) == _rows_of(dedup_exact(base.coalesce(1)))
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_approximate_statistics_against_brute_force(spark, folder_name):
+    folder = os.path.join(data_root(), folder_name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {folder_name} tables")
+    raw = pd.read_parquet(os.path.join(folder, "quote_feed.parquet"))
+    got = {r["column_name"]: r for r in feed.describe_numeric_approx(spark, folder).collect()}
+    assert set(got) == {"price", "day_high", "day_low", "day_open", "week_52_high", "week_52_low",
+                        "previous_close_price", "day_change", "volume"}
+    for name, r in got.items():
+        values = raw[name].astype("float64").to_numpy()
+        values = np.sort(values[~np.isnan(values)])
+        n = len(values)
+        assert r["n"] == n
+        assert math.isclose(r["mean"], values.mean(), rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r["std"], values.std(ddof=1), rel_tol=1e-9, abs_tol=1e-9)
+        assert (r["min"], r["max"]) == (values[0], values[-1])
+        for col, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+            positions = np.where(values == r[col])[0]
+            assert len(positions) > 0, (name, col)
+            assert np.min(np.abs(positions - p * (n - 1))) <= 0.01 * n, (name, col)
