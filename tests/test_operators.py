@@ -177,3 +177,13 @@ def test_alert_scan_reads_only_needed_columns(spark, sf0001):
     plan = feed.hourly_band_alerts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     schema = plan[plan.index("ReadSchema: ") :].split("\n")[0]
     assert "price" in schema and "observed_at" in schema and "name" not in schema and "volume" not in schema
+
+
+def test_aggregations_combine_before_the_shuffle(spark, sf0001):
+    from quotelake.plans import feed
+
+    for job in (feed.dedup_exact_quotes, feed.keep_first_quote_per_key, feed.hourly_band_alerts, feed.band_breach_counts):
+        df = job(spark, sf0001)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "partial_" in plan, job.__name__
