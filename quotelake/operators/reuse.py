@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from quotelake.sinks.storage import fresh_dir
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once for several consumers.
 
     Branches of one plan rarely share work: joins add inferred filters that
     Catalyst pushes below aggregations, so identical-looking subtrees differ.
-    The frame is cached (memory, spilling to disk) and checkpointed into the
-    session's shared checkpoint folder; the cache feeds the checkpoint write,
-    so the plan runs once, and the result no longer depends on its lineage, so
-    it survives executor loss. The cached copy stays for fast reads until the
-    session's cache is cleared (``spark.catalog.clearCache()``). Without a
-    configured checkpoint folder the frame is only cached.
+    The frame is written as Parquet to a new folder that all executors share
+    and read back, so the plan runs once, the result survives the loss of any
+    executor, and nothing stays in the session's cache: a later run over
+    changed input computes everything anew.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        return cached
-    return cached.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,8 +1,9 @@
 """Shared folders for staged rows and stream state.
 
 Staged data must survive the loss of any executor, so it lives under the
-cluster's shared checkpoint folder (``spark.checkpoint.dir``), never on a
-machine-local temporary path.
+cluster's shared checkpoint folder (``spark.checkpoint.dir``) or, where none is
+set, under the session's warehouse folder, which executors share as well. It
+never lies on a machine-local temporary path.
 """
 
 from __future__ import annotations
@@ -14,11 +15,9 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails when the cluster names none."""
+    """The folder every executor can reach: the checkpoint folder, else the warehouse."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return str(path)
+    return str(path or spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
