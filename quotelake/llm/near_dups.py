@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.bloom import mark_possible
 from quotelake.llm.components import connected_components
 from quotelake.llm.shingles import band_keys, shingle_hashes, signature, words
 from quotelake.operators.reuse import materialize
@@ -140,8 +141,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pivots = members.join(weights, "text_id").groupBy("bucket").agg(F.max(F.struct("weight", "text_id")).alias("top"))
     pairs = members.join(pivots.select("bucket", F.col("top.text_id").alias("a")), "bucket").select("a", F.col("text_id").alias("b"))
     pairs = materialize(pairs.filter("a != b").distinct())
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(_shingle_sets(docs.join(ids, "id", "left_semi")))
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    # Few texts have a candidate; the filter keeps the others' out of the shuffle.
+    possible = mark_possible(docs, "id", ids).filter("possible").drop("possible")
+    sets = materialize(_shingle_sets(possible.join(ids, "id", "left_semi")))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     links = materialize(_linked(pairs.join(left, "a").join(right, "b"), percent))

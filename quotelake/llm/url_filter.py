@@ -9,16 +9,13 @@ joined with the list exactly, which removes false positives.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.llm.bloom import mark_possible
+
 ALLOW, BLOCK = "allow", "block"
-#: Filter bits per listed URL; with 5 bits set per URL about 1 in 100 others passes.
-BITS_PER_URL, BITS_SET = 16, 5
-#: Blocks of 8 bytes at most (32 MB); a longer list only lets more URLs on to the exact join.
-MOST_BLOCKS = 1 << 22
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,14 +49,6 @@ def matching_rule(rules: Sequence[tuple[str, str]], name: Column, at: Column) ->
     return F.coalesce(*found) if found else F.lit(None).cast("struct<rule:string, verdict:string>")
 
 
-def _mask(url: Column) -> Column:
-    """The bits of a URL within its block: six bits of a second hash choose each."""
-    chosen = F.xxhash64(url, F.lit("bits"))
-    one = F.lit(1).cast("bigint")
-    bits = [F.call_function("shiftleft", one, F.shiftright(chosen, 6 * at).bitwiseAND(F.lit(63)).cast("int")) for at in range(BITS_SET)]
-    return reduce(Column.bitwiseOR, bits)
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, str]] = (), url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to each page.
 
@@ -72,18 +61,12 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, s
     any of the same name.
     """
     listed = listed.select(canonical_url(F.col("url")).alias("_listed")).filter("_listed is not null").distinct()
-    wanted = listed.count() * BITS_PER_URL // 64 + 1
-    blocks = F.lit(min(MOST_BLOCKS, 1 << (wanted - 1).bit_length()))
-    block = F.pmod(F.xxhash64("_listed"), blocks).alias("_block")
-    bloom = listed.select(block, _mask(F.col("_listed")).alias("_bits")).groupBy("_block").agg(F.bit_or("_bits").alias("_bits"))
-
     url = F.col(url_col)
     pages = pages.withColumns({"_listed": canonical_url(url), "host": host(url), "path": path(url)})
-    pages = pages.withColumn("_rule", matching_rule(rules, F.col("host"), F.col("path"))).withColumn("_block", block)
-    tested = pages.join(F.broadcast(bloom), "_block", "left")
-    mask = _mask(F.col("_listed"))
-    possible = F.coalesce(F.col("_rule").isNull() & (F.col("_bits").bitwiseAND(mask) == mask), F.lit(False))
-    hits = tested.filter(possible).join(listed.withColumn("_hit", F.lit(True)), "_listed", "left")
-    judged = hits.unionByName(tested.filter(~possible).withColumn("_hit", F.lit(None).cast("boolean")))
+    pages = pages.withColumn("_rule", matching_rule(rules, F.col("host"), F.col("path")))
+    tested = mark_possible(pages, "_listed", listed, "_possible")
+    open_hits = F.col("_possible") & F.col("_rule").isNull()
+    hits = tested.filter(open_hits).join(listed.withColumn("_hit", F.lit(True)), "_listed", "left")
+    judged = hits.unionByName(tested.filter(~open_hits).withColumn("_hit", F.lit(None).cast("boolean")))
     verdict = F.coalesce(F.col("_rule.verdict"), F.when(F.col("_hit"), BLOCK), F.lit(ALLOW))
-    return judged.withColumns({"rule": F.col("_rule.rule"), "verdict": verdict}).drop("_listed", "_rule", "_block", "_bits", "_hit")
+    return judged.withColumns({"rule": F.col("_rule.rule"), "verdict": verdict}).drop("_listed", "_rule", "_possible", "_hit")
