@@ -136,7 +136,10 @@ def passing(docs: DataFrame, text_col: str = "text") -> DataFrame:
     judged alike. Columns named like a measure are kept as they are.
     """
     judged = judge(measure(docs.select(F.struct(*docs.columns).alias("_document"), F.col(text_col).alias("_text")), "_text"))
-    return judged.filter("kept").select("_document.*")
+    # The optimizer would copy every measure into a plain filter on the verdict, once
+    # per use; a filter that also names a row number stays above the projection.
+    numbered = judged.select("_document", "kept", F.monotonically_increasing_id().alias("_at"))
+    return numbered.filter("kept AND _at >= 0").select("_document.*")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
