@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ from quotelake.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a task remembers; the memory is cleared when it is full.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a Python worker remembers; the memory is cleared when it is full.
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -41,28 +42,46 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._ids: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        found = [x for x in text.replace("\n", " ").split(" ") if x]
-        new = list({x for x in found if x not in self._ids})
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        found = [text.replace("\n", " ").split(" ") for text in texts]
+        distinct = set().union(*found)
+        new = [x for x in distinct if x not in self._ids]
         if len(self._ids) + len(new) > REMEMBERED_WORDS:
             self._ids.clear()
-            new = list(set(found))
-        for word, ids in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            self._ids[word] = np.array(ids.ids, "<u4").tobytes()
-        return b"".join(map(self._ids.__getitem__, found))
+            new = list(distinct)
+        for low in range(0, len(new), 1000):
+            self._remember(new[low : low + 1000])
+        return [b"".join(map(self._ids.__getitem__, x)) for x in found]
+
+    def _remember(self, words: list[str]) -> None:
+        """Tokenize many words in one call and divide the ids by where each word begins."""
+        coded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(coded.ids, "<u4").tobytes()
+        places = np.fromiter((begin for begin, _ in coded.offsets), np.int64, len(coded.ids))
+        begins = np.cumsum([len(x) + 1 for x in words])
+        low = 0
+        for word, high in zip(words, (4 * np.searchsorted(places, begins)).tolist()):
+            self._ids[word] = ids[low:high]
+            low = high
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, which remembers words from task to task."""
+    return WordTokenizer(path)
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of each document, each ended by ``END_OF_DOCUMENT``, and its place in its partition."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, part, place = WordTokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
+        tokenizer, part, place = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             for low in range(0, len(batch), 500):
                 rows = batch.iloc[low : low + 500]
-                tokens = [tokenizer.encode(text or "") + end for text in rows["text"]]
+                tokens = [ids + end for ids in tokenizer.encode([text or "" for text in rows["text"]])]
                 sizes = np.array([len(x) // 4 for x in tokens], np.int64)
                 places = place + np.cumsum(sizes) - sizes
                 place += int(sizes.sum())
