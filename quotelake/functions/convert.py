@@ -10,16 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Strict time text: yyyy-MM-ddTHH:mm:ss with 1 to 6 fraction digits.
-EXACT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{1,6}$"
+EXACT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{1,6}\z"
 
 # Tolerant time text: a date, optionally T or a space and HH:mm, optional :ss and
 # up to 6 fraction digits, then optionally a Z or +hh:mm / -hh:mm suffix.
 TOLERANT_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,7 +44,9 @@ def lenient_bigint(c: Column | str) -> Column:
 
     Junk, empty text and values outside the bigint range give null.
     """
-    return _col(c).cast("string").try_cast("decimal(38,18)").try_cast("bigint")
+    # A plain number loses its fraction as text: a decimal type would round a long one up.
+    whole = F.regexp_replace(_col(c).cast("string"), r"^(\s*[+-]?[0-9]+)[.][0-9]*(\s*)\z", "$1$2")
+    return whole.try_cast("decimal(38,18)").try_cast("bigint")
 
 
 def price_percentage(price: Column | str) -> Column:

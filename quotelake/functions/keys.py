@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A requested process date: 4-digit year, 1- or 2-digit month and day, nothing else.
-PROCESS_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+PROCESS_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Lineage numbers are taken modulo this prime (2^31 - 1).
 LINEAGE_MODULUS = 2147483647

@@ -58,7 +58,7 @@ def keep_first(
     rest = [c for c in df.columns if c not in keys and c not in order]
     if len(order) == 1:
         firsts = df.groupBy(*keys).agg(F.min(order[0]).alias(order[0]), (F.count(F.lit(1)) - 1).alias("_dropped"))
-        out = df.join(firsts.select(order[0], "_dropped").hint("shuffle_hash"), list(order))
+        out = df.join(firsts.select(order[0], "_dropped"), list(order))
         cols = [F.col(c) for c in (*keys, *order, *rest)]
     else:
         packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])

@@ -16,12 +16,12 @@ KEYS = ("ticker", "hour_key")
 
 def without_keys(existing: DataFrame, incoming: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Stored rows whose key does not occur in ``incoming`` (plain SQL equality)."""
-    return existing.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
+    return existing.join(incoming.select(*keys).distinct(), list(keys), "left_anti").select(existing.columns)
 
 
 def without_hours(existing: DataFrame, incoming: DataFrame, hour: str = "hour_key") -> DataFrame:
     """Stored rows whose hour does not occur in ``incoming``."""
-    return existing.join(incoming.select(hour).distinct(), [hour], "left_anti")
+    return existing.join(incoming.select(hour).distinct(), [hour], "left_anti").select(existing.columns)
 
 
 def replaced_hours(existing: DataFrame, incoming: DataFrame, hour: str = "hour_key") -> DataFrame:
@@ -37,7 +37,7 @@ def upserted(existing: DataFrame, incoming: DataFrame, keys: Sequence[str] = KEY
 def reload_difference(existing: DataFrame, incoming: DataFrame, keys: Sequence[str] = KEYS, hour: str = "hour_key") -> DataFrame:
     """Stored rows the strict rule keeps but the lenient rule removes."""
     touched = existing.join(incoming.select(hour).distinct(), [hour], "left_semi")
-    return touched.join(incoming.select(*keys).distinct(), list(keys), "left_anti")
+    return without_keys(touched, incoming, keys).select(existing.columns)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -53,10 +53,21 @@ def quote_ok(e: Column) -> Column:
     return ok
 
 
+def whole_json(text: Column) -> Column:
+    """The text as a VARIANT, or null unless all of it is one valid JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two array elements: anything behind the value then spoils the array.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of text"]')))
+    complete = F.try_variant_get(pair, "$[1]", "string") == "end of text"
+    return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def data_array(body: Column) -> Column:
     """The body's ``data`` member as an array of VARIANT, or null when the body is not
     valid JSON, not an object, or has no ``data`` array."""
-    return F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>")
+    return F.try_variant_get(whole_json(body), "$.data", "array<variant>")
 
 
 def with_body_check(responses: DataFrame, body: str = "body") -> DataFrame:
@@ -75,9 +86,11 @@ def quarantine(checked: DataFrame, status: str = "status") -> DataFrame:
 
 def number_text(e: Column, field: str) -> Column:
     """A JSON number as plain decimal text without trailing zeros (``1.2e3`` gives ``1200``)."""
-    as_decimal = F.try_variant_get(e, json_path(field), "decimal(38,6)").cast("string")
-    fallback = F.try_variant_get(e, json_path(field), "string")
-    return F.coalesce(F.regexp_replace(as_decimal, r"[.]?0+$", ""), fallback)
+    given = F.try_variant_get(e, json_path(field), "string")
+    plain = F.when(given.rlike("[eE]"), given.try_cast("decimal(38,18)").cast("string")).otherwise(given)
+    short = F.when(plain.contains("."), F.rtrim(F.rtrim(plain, F.lit("0")), F.lit("."))).otherwise(plain)
+    # Values beyond the decimal type's range or precision stay in exponent form.
+    return F.when(short.try_cast("double") == given.try_cast("double"), short).otherwise(given)
 
 
 def quote_value(e: Column, field: str) -> Column:

@@ -87,6 +87,9 @@ def start_dedup_append(
 ):
     """Start (or resume) the lenient stream: append rows not stored before for their hour."""
     feed = with_hour(read_feed_stream(spark, source, max_files_per_trigger))
+    # Grouping treats 0.0 and -0.0 as equal, but stored state compares their bytes.
+    doubles = [f for f in QUOTE_FIELDS if feed.schema[f].dataType == T.DoubleType()]
+    feed = feed.withColumns({f: F.when(F.col(f) == 0, 0.0).otherwise(F.col(f)) for f in doubles})
     fresh = feed.dropDuplicates(["hour_key", *QUOTE_FIELDS])
     rows = fresh.select(*table_row_exprs(LENIENT, clock_literal(clock), batch_id_of(F.lit(token))))
     writer = (

@@ -58,10 +58,13 @@ def test_positional_frames_flag_shifted_documents(spark, scratch_dir):
                            "previous_close_price", "previous_close_price_time", "day_change", "volume",
                            "is_extended_hours_price", "last_trade_time"]}
     short = {k: v for k, v in full.items() if k != "currency"}
-    land(folder, {41: json.dumps([full]), 42: json.dumps([short])})
+    wide = {**full, "ticker": "A", "zone": True}
+    land(folder, {41: json.dumps([full]), 42: json.dumps([short]), 43: json.dumps([wide])})
     rows = {r["file_id"]: r for r in json_files.positional_frames(json_files.read_documents(spark, folder)).collect()}
     assert rows[41]["shifted"] is False and rows[42]["shifted"] is True
-    assert rows[42]["currency"] == "1"
+    assert rows[42]["currency"] == 1
+    assert rows[43]["extra_1"] is True and rows[41]["extra_1"] is None
+    assert rows[43]["ticker"] == "A" and rows[41]["ticker"] == "1"
 
 
 def test_fetch_calls_the_transport_per_group(spark):
