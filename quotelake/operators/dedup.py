@@ -1,6 +1,6 @@
 """Deduplication of quotes.
 
-Both operators are single hash aggregations, so Spark combines rows map-side
+All operators start with a hash aggregation, so Spark combines rows map-side
 before the shuffle: a hot ticker or hour never lands whole on one task.
 """
 
@@ -67,3 +67,18 @@ def keep_first(
     if dropped_as:
         cols.append(F.col("_dropped").alias(dropped_as))
     return out.select(*cols)
+
+
+def latest_loads(
+    stored: DataFrame, keys: Sequence[str] = ("ticker", "hour_key"), loaded: str = "insertion_date"
+) -> DataFrame:
+    """Per key, the distinct stored rows of its latest load; a null load time is older than any other.
+
+    Different rows that share the latest time all stay, because nothing says
+    which of them is right.
+    """
+    latest = stored.groupBy(*keys).agg(F.max(loaded).alias("_latest")).withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = F.col(loaded).eqNullSafe(F.col("_latest"))
+    for key in keys:
+        same = same & (F.col(key) == F.col(f"_{key}"))
+    return stored.distinct().join(latest, same, "left_semi")

@@ -86,7 +86,46 @@ def test_unpartitioned_table_is_refused(spark):
     name = f"flat_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE TABLE {name} (ticker string, hour_key string) USING parquet")
     with pytest.raises(RuntimeError):
-        table._overwrite_staged(spark, name, rows(spark, [("A", "h1", 1.0)]))
+        table.replace_hours(spark, rows(spark, [("A", "h1", 1.0)]), name)
+
+
+def test_interrupted_commit_is_replayed(spark, target, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "cluster_for_write", lambda df: df.withColumn("price", F.raise_error(F.lit("interrupted"))))
+        with pytest.raises(table.CommitError) as failed:
+            table.replace_hours(spark, rows(spark, [("A", "h1", 5.0)]), target, hours=["h2"])
+    assert len(content(table.read_stored(spark, target))) == 4
+    for _ in range(2):
+        table.replay(spark, target, failed.value.staged)
+        assert content(table.read_stored(spark, target)) == [("A", "h1", 5.0)]
+
+
+def test_reloads_compute_the_batch_once(spark, target):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    batch = rows(spark, [("A", "h1", 5.0), ("C", "h3", 6.0)]).coalesce(1).mapInPandas(count, TABLE_SCHEMA)
+    table.upsert(spark, batch, target)
+    assert seen.value == 2
+    table.replace_hours(spark, batch, target, hours=["h2"])
+    assert seen.value == 4
+
+
+def test_repair_keeps_the_latest_load_of_each_key(spark, target):
+    def at(df, time):
+        return df.withColumn("insertion_date", F.lit(time).cast("timestamp_ntz"))
+
+    table.append(spark, at(rows(spark, [("B", "h1", 7.0), ("B", "h1", 8.0)]), "2024-03-01 00:00:00"), target)
+    table.append(spark, at(rows(spark, [("A", "h1", 9.0), ("C", "h3", 1.0)]), None), target)
+    for _ in range(2):
+        table.repair_duplicates(spark, target)
+        assert content(table.read_stored(spark, target)) == [
+            ("A", "h1", 1.0), ("A", "h2", 3.0), ("B", "h1", 7.0), ("B", "h1", 8.0), ("C", "h3", 1.0)
+        ]
 
 
 def test_clustered_layout_round_trip(spark, scratch_dir):
