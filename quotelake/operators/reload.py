@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 KEYS = ("ticker", "hour_key")
 
@@ -40,10 +41,22 @@ def reload_difference(existing: DataFrame, incoming: DataFrame, keys: Sequence[s
     return without_keys(touched, incoming, keys).select(existing.columns)
 
 
+def replacement_plan(existing: DataFrame, incoming: DataFrame, hour: str = "hour_key") -> DataFrame:
+    """What the lenient rule would do, without doing it: a row with ``action``
+    ``remove`` per stored row of an incoming hour and one with ``add`` per incoming row."""
+    removed = existing.join(incoming.select(hour).distinct(), [hour], "left_semi").select(existing.columns)
+    action = lambda name, rows: rows.select(F.lit(name).alias("action"), *existing.columns)
+    return action("remove", removed).union(action("add", incoming))
+
+
+def replacement_totals(plan: DataFrame, hour: str = "hour_key") -> DataFrame:
+    """Per hour of a replacement plan, how many rows it removes and adds."""
+    count = lambda name: F.count_if(F.col("action") == name)
+    return plan.groupBy(hour).agg(count("remove").alias("removed"), count("add").alias("added"))
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Keys that occur more than once; an upsert requires there are none."""
-    from pyspark.sql import functions as F
-
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
 
 

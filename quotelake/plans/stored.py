@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.operators import stats
+from quotelake.operators.dedup import latest_loads
 from quotelake.plans.feed import _describe_sql
 from quotelake.schema import STORED_NUMERIC_COLUMNS, TABLE_COLUMNS
 from quotelake.sources.tables import STOCK_HISTORY, read_table
@@ -56,6 +57,28 @@ def describe_stored_columns(spark: SparkSession, folder: str) -> DataFrame:
     return stats.describe(stored(spark, folder), STORED_NUMERIC_COLUMNS).drop("column_pos")
 
 
+def daily_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and day, the first, highest, lowest and last price of the hourly
+    series and the change since the ticker's previous day with a price.
+
+    Only the latest load of a key counts. Of several prices in one hour, the
+    higher one opens or closes the day. Null and NaN prices are skipped.
+    """
+    priced = latest_loads(stored(spark, folder)).filter("price IS NOT NULL AND NOT isnan(price)")
+    hours = priced.groupBy("ticker", "hour_key").agg(F.max("price").alias("high"), F.min("price").alias("low"))
+    days = hours.groupBy("ticker", F.substring("hour_key", 1, 10).alias("day")).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.min_by("high", "hour_key").alias("open_price"),
+        F.max("high").alias("high_price"),
+        F.min("low").alias("low_price"),
+        F.max_by("high", "hour_key").alias("close_price"),
+    )
+    # A ticker has one row per day here, so its window stays small.
+    before = F.lag("close_price").over(Window.partitionBy("ticker").orderBy("day"))
+    change = F.when(F.col("prev_close") != 0, F.col("close_price") / F.col("prev_close") - 1)
+    return days.withColumn("prev_close", before).withColumn("change", change)
+
+
 _DISTINCT = f"d AS (SELECT {', '.join(TABLE_COLUMNS)}, count(*) AS c FROM stock_history GROUP BY ALL)"
 
 STORED_DUPLICATE_KEYS_SQL = f"""
@@ -73,3 +96,19 @@ FROM d WHERE batch_id IS NOT NULL GROUP BY batch_id
 """
 
 DESCRIBE_STORED_COLUMNS_SQL = _describe_sql("stock_history", STORED_NUMERIC_COLUMNS)
+
+REPAIRED_ROWS_SQL = f"""
+SELECT DISTINCT {', '.join(TABLE_COLUMNS)} FROM stock_history
+QUALIFY rank() OVER (PARTITION BY ticker, hour_key ORDER BY insertion_date DESC NULLS LAST) = 1
+"""
+
+DAILY_PRICE_HISTORY_SQL = f"""
+WITH priced AS (SELECT * FROM ({REPAIRED_ROWS_SQL}) WHERE price IS NOT NULL AND NOT isnan(price)),
+days AS (
+  SELECT ticker, hour_key[1:10] AS day, count(DISTINCT hour_key) AS snapshots,
+    first(price ORDER BY hour_key, price DESC) AS open_price, max(price) AS high_price, min(price) AS low_price,
+    first(price ORDER BY hour_key DESC, price DESC) AS close_price
+  FROM priced GROUP BY ticker, hour_key[1:10]),
+chained AS (SELECT *, lag(close_price) OVER (PARTITION BY ticker ORDER BY day) AS prev_close FROM days)
+SELECT *, CASE WHEN prev_close <> 0 THEN close_price / prev_close - 1 END AS change FROM chained
+"""

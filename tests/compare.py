@@ -68,8 +68,7 @@ def spark_rows(df) -> tuple[list[str], Counter]:
 
 def duck_rows(folder: str, query: str, columns) -> Counter:
     table = duck(folder).sql(query).to_arrow_table()
-    missing = [c for c in columns if c not in table.column_names]
-    assert not missing, f"SQL lacks columns {missing}"
+    assert list(columns) == table.column_names, f"columns {list(columns)} are not those of the SQL, {table.column_names}"
     return rows_of(table, columns)
 
 
