@@ -4,7 +4,8 @@
   good. A streaming aggregation keeps, per key, the least-``seq`` row seen so
   far; in update mode a trigger re-emits keys it touched, so the sink stores
   candidates per batch and readers keep each key's least-``seq`` row. Because
-  the feed arrives in ``seq`` order, a decided key never changes.
+  the feed arrives in ``seq`` order, a decided key never changes. Deciding rows
+  with a missing field never load; each batch writes its own to a side table.
 * Lenient: streaming deduplication on the hour and all 19 quote fields drops
   re-deliveries, in the same trigger or later; the sink only appends.
 """
@@ -18,9 +19,9 @@ from pyspark.sql import types as T
 from quotelake.operators.dedup import keep_first
 from quotelake.operators.enrich import LENIENT, STRICT, clock_literal, table_row_exprs
 from quotelake.functions.keys import batch_id as batch_id_of
-from quotelake.operators.quality import any_missing, missing_fields
+from quotelake.operators.quality import any_missing, incomplete_rows
 from quotelake.schema import FEED_SCHEMA, QUOTE_FIELDS, TABLE_SCHEMA
-from quotelake.streaming.common import BATCH_COLUMN, read_batches, read_feed_stream, run_available, with_hour, write_batch
+from quotelake.streaming.common import BATCH_COLUMN, batch_dir, read_batches, read_feed_stream, run_available, with_hour, write_batch
 
 _FIRST_SCHEMA = T.StructType(
     [T.StructField("ticker", T.StringType()), T.StructField("hour_key", T.StringType())]
@@ -32,26 +33,30 @@ def start_strict_feed_load(
     spark: SparkSession,
     source: str,
     first_path: str,
+    rejects_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start (or resume) the strict stream: per key, the least-seq row so far."""
+    """Start (or resume) the strict stream: per key, the least-seq row so far, and the rejected ones aside."""
     feed = with_hour(read_feed_stream(spark, source, max_files_per_trigger))
     rest = [c for c in FEED_SCHEMA.fieldNames() if c not in ("ticker", "seq")]
     packed = F.struct(F.col("seq"), *[F.col(c) for c in rest])
     first = feed.groupBy("ticker", "hour_key").agg(F.min(packed).alias("_f"))
     first = first.select("ticker", "hour_key", F.col("_f.seq").alias("seq"), *[F.col(f"_f.{c}").alias(c) for c in rest if c != "hour_key"])
-    writer = (
-        first.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, first_path, batch_id))
-    )
+
+    def store(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, first_path, batch_id)
+        # Read back, because using the batch twice would run its stateful plan twice.
+        written = spark.read.schema(_FIRST_SCHEMA).parquet(batch_dir(first_path, batch_id))
+        write_batch(incomplete_rows(written), rejects_path, batch_id)
+
+    writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
-def run_strict_feed_load(spark: SparkSession, source: str, first_path: str, checkpoint: str, **kwargs) -> None:
-    run_available(start_strict_feed_load(spark, source, first_path, checkpoint, **kwargs))
+def run_strict_feed_load(spark: SparkSession, source: str, first_path: str, rejects_path: str, checkpoint: str, **kwargs) -> None:
+    run_available(start_strict_feed_load(spark, source, first_path, rejects_path, checkpoint, **kwargs))
 
 
 def decided_first_rows(spark: SparkSession, first_path: str) -> DataFrame:
@@ -69,10 +74,13 @@ def read_strict_table(spark: SparkSession, first_path: str, clock: str, token: s
     return kept.select(*table_row_exprs(STRICT, clock_literal(clock), batch_id_of(F.lit(token))))
 
 
-def read_strict_rejects(spark: SparkSession, first_path: str) -> DataFrame:
-    """The side table: deciding rows with a null or NaN field, naming the fields."""
-    first = decided_first_rows(spark, first_path)
-    return first.filter(any_missing(first)).withColumn("missing", missing_fields(first))
+def read_strict_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """The side table: deciding rows with a null or NaN field, naming the fields.
+
+    A trigger that touches a rejected key again repeats its row, which counts once.
+    """
+    missing = T.StructField("missing", T.ArrayType(T.StringType()))
+    return read_batches(spark, rejects_path, T.StructType([*_FIRST_SCHEMA.fields, missing])).drop(BATCH_COLUMN).distinct()
 
 
 def start_dedup_append(

@@ -5,7 +5,8 @@ every landed response is consumed, the table must equal the strict multi-run
 load over all of them, however arrivals were grouped, so each micro-batch:
 
 1. stores its responses (the landed store, one folder per batch, partitioned
-   by the hour of each response's run);
+   by the hour of each response's run); responses whose run is not known yet
+   wait, and every later batch looks for their runs again;
 2. finds the hours of the runs it received responses for;
 3. recomputes those hours from the starting table and every landed response
    of every run of those hours, reading only those hours' partitions (a run whose bad response lands late stops
@@ -20,12 +21,14 @@ Every folder is named by batch id, so replays overwrite their own output.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake.operators.reload import without_keys
+from quotelake.operators.reuse import materialize
 from quotelake.plans.runs import resolve_runs, strict_latest_rows
 from quotelake.schema import TABLE_COLUMNS, TABLE_SCHEMA
 from quotelake.sources import responses as rsp
@@ -53,6 +56,16 @@ def _paths(state: str) -> tuple[str, str, str]:
     return os.path.join(state, "landed"), os.path.join(state, "rows"), os.path.join(state, "hours")
 
 
+def _file_by_hour(spark: SparkSession, batch: DataFrame, batch_id: int, runs: DataFrame, state: str) -> None:
+    """Store a batch's responses, and waiting ones whose run has appeared, under their run's hour."""
+    landed_path, waiting_path = _paths(state)[0], os.path.join(state, "waiting")
+    waiting = read_batches(spark, waiting_path, RESPONSE_SCHEMA).filter(F.col(BATCH_COLUMN) == batch_id - 1).drop(BATCH_COLUMN)
+    known = runs.select("run_id", "hour_key", F.lit(True).alias("_known"))
+    tagged = materialize(batch.select(*RESPONSE_SCHEMA.fieldNames()).union(waiting).join(known, "run_id", "left"))
+    write_batch(tagged.filter("_known IS NULL").select(*RESPONSE_SCHEMA.fieldNames()), waiting_path, batch_id)
+    tagged.filter("_known").drop("_known").write.mode("overwrite").partitionBy("hour_key").parquet(batch_dir(landed_path, batch_id))
+
+
 def ingest_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -71,10 +84,8 @@ def ingest_batch(
     """
     landed_path, rows_path, hours_path = _paths(state)
     runs = resolve_runs(load_runs)
-    # The landed store is partitioned by the hour of each response's run, so a
-    # batch reads back only the hours it touches.
-    tagged = batch.select(*RESPONSE_SCHEMA.fieldNames()).join(runs.select("run_id", "hour_key"), "run_id", "left")
-    tagged.write.mode("overwrite").partitionBy("hour_key").parquet(batch_dir(landed_path, batch_id))
+    # The landed store is partitioned by hour, so a batch reads back only the hours it touches.
+    _file_by_hour(spark, batch, batch_id, runs, state)
     hours = (
         spark.read.schema(_LANDED_SCHEMA)
         .parquet(batch_dir(landed_path, batch_id))
@@ -100,7 +111,7 @@ def ingest_batch(
 def start_response_ingest(
     spark: SparkSession,
     source: str,
-    load_runs: DataFrame,
+    load_runs: DataFrame | Callable[[], DataFrame],
     base: DataFrame,
     state: str,
     checkpoint: str,
@@ -108,20 +119,24 @@ def start_response_ingest(
     available_now: bool = True,
     target: str | None = None,
 ):
-    """Start (or resume) ingestion of landed response files (Parquet) from ``source``."""
+    """Start (or resume) ingestion of landed response files (Parquet) from ``source``.
+
+    A function for ``load_runs`` is called for every batch, so that a stream
+    which runs for long sees the runs that start meanwhile.
+    """
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-            lambda df, batch_id: ingest_batch(spark, df, batch_id, load_runs, base, state, target)
+            lambda df, batch_id: ingest_batch(spark, df, batch_id, load_runs() if callable(load_runs) else load_runs, base, state, target)
         )
     )
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
-def run_response_ingest(spark: SparkSession, source: str, load_runs: DataFrame, base: DataFrame, state: str, checkpoint: str, **kwargs) -> None:
+def run_response_ingest(spark: SparkSession, source: str, load_runs: DataFrame | Callable[[], DataFrame], base: DataFrame, state: str, checkpoint: str, **kwargs) -> None:
     run_available(start_response_ingest(spark, source, load_runs, base, state, checkpoint, **kwargs))
 
 

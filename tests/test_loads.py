@@ -28,7 +28,7 @@ def test_strict_response_load_writes_the_planned_table(spark, sf0001):
     target = seeded(spark, sf0001)
     rejects, statistics = loads.load_responses_strict(spark, sf0001, target, check=False)
     assert same(table.read_stored(spark, target), runs.strict_response_load(spark, sf0001))
-    assert rejects.count() >= 0 and statistics.count() > 0
+    assert same(rejects, runs.strict_run_rejects(spark, sf0001)) and statistics.count() > 0
 
 
 def test_lenient_response_load_writes_the_planned_table(spark, sf0001):
@@ -74,3 +74,14 @@ def test_bucketed_table_takes_the_same_upsert(spark, sf0001):
     assert same(table.read_stored(spark, name), upserted(stored(spark, sf0001), batch))
     detail = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
     assert "Num Buckets" in detail
+
+
+def test_watchlist_load_stops_before_writing_on_a_bad_response(spark, sf0001):
+    from quotelake.sources.http import http_transport
+
+    target = seeded(spark, sf0001)
+    for answer in ((500, "{}"), (200, "no JSON")):
+        transport = http_transport("http://quotes.invalid/", "made-up", send=lambda url, timeout, answer=answer: answer)
+        with pytest.raises(RuntimeError):
+            loads.load_watchlist(spark, sf0001, target, transport, "2024-05-15 14:30:00", "a")
+    assert same(table.read_stored(spark, target), stored(spark, sf0001))

@@ -67,12 +67,13 @@ def test_alert_stream_equals_batch_alerts(spark, scratch_dir):
 
 
 def test_strict_stream_equals_batch_strict_load(spark, scratch_dir):
-    out, ckpt = os.path.join(scratch_dir, "first"), os.path.join(scratch_dir, "ckpt")
-    run_twice(spark, scratch_dir, lambda src: feed_loads.run_strict_feed_load(spark, src, out, ckpt, max_files_per_trigger=1))
+    out, aside, ckpt = (os.path.join(scratch_dir, name) for name in ("first", "rejects", "ckpt"))
+    run_twice(spark, scratch_dir, lambda src: feed_loads.run_strict_feed_load(spark, src, out, aside, ckpt, max_files_per_trigger=1))
     got = feed_loads.read_strict_table(spark, out, RUN_CLOCK, RUN_TOKEN)
     want = strict_rows(keep_first(batch_feed(spark)))
     assert same(got, want)
-    assert {r["ticker"] for r in feed_loads.read_strict_rejects(spark, out).collect()} == {None, "D"}
+    rejected = feed_loads.read_strict_rejects(spark, aside).collect()
+    assert sorted((r["seq"], *r["missing"]) for r in rejected) == [(7, "ticker"), (9, "price")]
 
 
 def test_dedup_append_stream_equals_batch_lenient_load(spark, scratch_dir):
@@ -127,10 +128,12 @@ def test_incremental_ingest_equals_strict_reload(spark, scratch_dir):
     table.ensure_table(spark, target)
     table.append(spark, base, target, check=False)
     all_rows = []
-    for inst in installments:
+    for at, inst in enumerate(installments):
         all_rows += inst
         spark.createDataFrame(inst, ingest.RESPONSE_SCHEMA).write.mode("append").parquet(src)
-        ingest.run_response_ingest(spark, src, runs, base, state, ckpt, max_files_per_trigger=1, target=target)
+        # Run 3 appears only after its response has landed.
+        known = (lambda: runs) if at == 2 else runs.filter("run_id < 3")
+        ingest.run_response_ingest(spark, src, known, base, state, ckpt, max_files_per_trigger=1, target=target)
     ingest.run_response_ingest(spark, src, runs, base, state, ckpt, target=target)
     got = ingest.read_ingested(spark, base, state)
     checked = with_body_check(spark.createDataFrame(all_rows, ingest.RESPONSE_SCHEMA).dropDuplicates(["response_id"]))
