@@ -12,7 +12,10 @@ at rank p * (n - 1), as pandas and DuckDB compute them) avoid Spark's
    semi-monotonic) and holds at most a few thousand buckets per column;
 3. bucket counts give each bucket's rank offset (a window over the small bucket
    table);
-4. only the buckets that hold a target rank are ranked value by value.
+4. the buckets that hold a target rank are cut again into equal ranges between
+   their least and greatest value, counted the same way, so that a column whose
+   values lie close together is spread as well;
+5. only the ranges that hold a target rank are ranked value by value.
 
 ``describe_approx`` is the cheaper variant with ``percentile_approx``.
 """
@@ -29,6 +32,7 @@ from quotelake.operators.reuse import materialize
 QUARTILES = (0.25, 0.5, 0.75)
 _Q_NAMES = ("p25", "p50", "p75")
 BUCKETS_PER_E = 64
+RANGES_PER_BUCKET = 1024
 STAT_COLUMNS = ("n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
@@ -82,6 +86,18 @@ def _bucket(v: Column) -> Column:
     return F.floor(F.signum(v) * F.log1p(F.abs(v)) * F.lit(float(BUCKETS_PER_E)))
 
 
+def _with_wanted_rank(ranges: DataFrame, within: Sequence[str], part: str, probs: Sequence[float]) -> DataFrame:
+    """The ranges that hold a target rank; ``_start`` moves to the rank of each range's first value."""
+    before = Window.partitionBy(*within).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranges.withColumn("_start", F.col("_start") + F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    wanted = F.lit(False)
+    for p in probs:
+        r = F.lit(float(p)) * (F.col("_n") - 1)
+        for rank in (F.floor(r), F.ceil(r)):
+            wanted = wanted | ((rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_size")))
+    return placed.filter(wanted).drop("_size")
+
+
 def exact_quantiles(
     values: DataFrame,
     by: Sequence[str] = (),
@@ -98,26 +114,18 @@ def exact_quantiles(
     key = [*by, "column_name"]
     if not counted:
         values = values.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("_c"))
-    counts = values.withColumn("_b", _bucket(F.col("value")))
-    buckets = counts.groupBy(*key, "_b").agg(F.sum("_c").alias("_bc"))
-    w_key = Window.partitionBy(*key)
-    w_run = w_key.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_bstart", F.coalesce(F.sum("_bc").over(w_run), F.lit(0))).withColumn(
-        "_n", F.sum("_bc").over(w_key)
-    )
-    ranks = []
-    for p in probs:
-        r = F.lit(float(p)) * (F.col("_n") - 1)
-        ranks += [F.floor(r), F.ceil(r)]
-    in_bucket = F.lit(False)
-    for r in ranks:
-        in_bucket = in_bucket | ((r >= F.col("_bstart")) & (r < F.col("_bstart") + F.col("_bc")))
-    wanted = buckets.filter(in_bucket).select(*key, "_b", "_bstart", "_n")
-    cand = counts.join(wanted, [*key, "_b"])
-    w_val = Window.partitionBy(*key, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    cand = cand.withColumn("_end", F.col("_bstart") + F.sum("_c").over(w_val)).withColumn(
-        "_start", F.col("_end") - F.col("_c")
-    )
+    counts = values.withColumn("_a", _bucket(F.col("value")))
+    bounds = [F.min("value").alias("_low"), F.max("value").alias("_high")]
+    buckets = counts.groupBy(*key, "_a").agg(F.sum("_c").alias("_size"), *bounds, F.lit(0).cast("bigint").alias("_start"))
+    buckets = buckets.withColumn("_n", F.sum("_size").over(Window.partitionBy(*key)))
+    within = [*key, "_a"]
+    share = (F.col("value") - F.col("_low")) / (F.col("_high") - F.col("_low"))
+    part = F.when(F.col("_high") > F.col("_low"), F.floor(share * RANGES_PER_BUCKET)).otherwise(0)
+    inside = counts.join(_with_wanted_rank(buckets, key, "_a", probs), within).withColumn("_b", part)
+    ranges = inside.groupBy(*within, "_b").agg(F.sum("_c").alias("_size"), F.min("_start").alias("_start"), F.min("_n").alias("_n"))
+    cand = inside.select(*within, "_b", "value", "_c").join(_with_wanted_rank(ranges, within, "_b", probs), [*within, "_b"])
+    w_val = Window.partitionBy(*within, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cand = cand.withColumn("_end", F.col("_start") + F.sum("_c").over(w_val)).withColumn("_start", F.col("_end") - F.col("_c"))
     aggs = [F.first("_n").alias("_n")]
     for i, p in enumerate(probs):
         r = F.lit(float(p)) * (F.col("_n") - 1)
@@ -134,44 +142,17 @@ def exact_quantiles(
     return picked.select(*out)
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per (group, column, value): the number of rows. Null and NaN count as a null value,
-    so every (group, column) pair appears even when it has no values."""
-    cells = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("column_pos"), _clean(c).alias("value")) for i, c in enumerate(columns)]
-    )
-    long = df.select(*by, F.inline(cells))
-    return long.groupBy(*by, "column_name", "column_pos", "value").agg(F.count(F.lit(1)).alias("_c"))
-
-
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact summary statistics, one row per (group, column).
 
-    The source is read once: everything derives from its distinct-value counts,
-    materialized once. The deviation is computed in two passes (mean first,
-    then squared deviations), which stays accurate for large values with small
-    spread.
+    The numbers are stored once; one wide aggregation gives the moments, and the
+    long form with its distinct-value counts serves the quartiles only.
     """
     key = [*by, "column_name"]
-    counts = materialize(value_counts(df, columns, by))
-    present = F.col("value").isNotNull()
-    basic = counts.groupBy(*key, "column_pos").agg(
-        F.sum(F.when(present, F.col("_c")).otherwise(0)).alias("n"),
-        F.sum(F.col("_c") * F.col("value")).alias("_total"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    ).withColumn("mean", F.when(F.col("n") > 0, F.col("_total") / F.col("n")))
-    # No filter on counts: a filter on a grouping column would be pushed below
-    # the aggregation and re-read the source; null values carry no weight instead.
-    spread = (
-        counts.join(basic.select(*key, "mean"), key)
-        .groupBy(*key)
-        .agg(F.sum(F.col("_c") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("_m2"))
-    )
-    q = exact_quantiles(counts.select(*key, "value", F.when(present, F.col("_c")).otherwise(0).alias("_c")), by, counted=True)
-    out = basic.join(spread, key, "left").join(q, key, "left")
-    std = F.when(F.col("n") > 1, F.sqrt(F.col("_m2") / (F.col("n") - 1)))
-    return out.select(*by, "column_name", "column_pos", F.col("n").cast("bigint").alias("n"), "mean", std.alias("std"), "min", "p25", "p50", "p75", "max")
+    numbers = materialize(df.select(*by, *[_clean(c).alias(c) for c in columns]))
+    counts = materialize(long_values(numbers, columns, by).groupBy(*key, "value").agg(F.count(F.lit(1)).alias("_c")))
+    out = moments(numbers, columns, by).join(exact_quantiles(counts, by, counted=True), key, "left")
+    return out.select(*by, "column_name", "column_pos", *STAT_COLUMNS)
 
 
 def describe_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
