@@ -41,12 +41,13 @@ def _clean(c: str) -> Column:
     return F.when(~F.isnan(v), v)
 
 
-def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), accuracy: int | None = None) -> DataFrame:
     """Per group and column: n, mean, std (sample, null when n < 2), min and max.
 
     Null and NaN values are skipped. One aggregation computes every column;
     the result is stacked to one row per (group, column_name), including
-    columns with no values (n = 0, the rest null).
+    columns with no values (n = 0, the rest null). With ``accuracy``, the same
+    aggregation adds approximate quartiles.
     """
     aggs = []
     for i, c in enumerate(columns):
@@ -58,6 +59,8 @@ def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
             F.min(v).alias(f"min{i}"),
             F.max(v).alias(f"max{i}"),
         ]
+        if accuracy:
+            aggs.append(F.percentile_approx(v, F.array(*map(F.lit, QUARTILES)), accuracy).alias(f"q{i}"))
     wide = df.groupBy(*by).agg(*aggs)
     rows = F.array(
         *[
@@ -69,6 +72,7 @@ def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
                 F.col(f"std{i}").alias("std"),
                 F.col(f"min{i}").alias("min"),
                 F.col(f"max{i}").alias("max"),
+                *[F.get(f"q{i}", F.lit(at)).alias(name) for at, name in enumerate(_Q_NAMES) if accuracy],
             )
             for i, c in enumerate(columns)
         ]
@@ -161,18 +165,4 @@ def describe_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 10000
     ``percentile_approx`` returns values that occur in the column, within a rank
     error of n / ``accuracy``; its sketch has a fixed size however large the input.
     """
-    m = moments(df, columns)
-    probs = F.array(*[F.lit(p) for p in QUARTILES])
-    q_aggs = [F.percentile_approx(_clean(c), probs, accuracy).alias(f"q{i}") for i, c in enumerate(columns)]
-    q = df.agg(*q_aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                *[F.col(f"q{i}").getItem(j).alias(name) for j, name in enumerate(_Q_NAMES)],
-            )
-            for i, c in enumerate(columns)
-        ]
-    )
-    qlong = q.select(F.inline(rows))
-    return m.join(qlong, ["column_name"], "left").select("column_name", "column_pos", *STAT_COLUMNS)
+    return moments(df, columns, accuracy=accuracy).select("column_name", "column_pos", *STAT_COLUMNS)

@@ -277,11 +277,14 @@ def conflicting_quote_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour: rows arriving, surviving each cleaning step and stored by each rule."""
-    first = first_per_key(spark, folder)
-    per_key = first.groupBy("hour_key").agg(
-        F.sum(F.col("dropped") + 1).alias("raw_rows"),
+    rows = feed(spark, folder)
+    # Only whether a key's first row is incomplete matters, not its fields.
+    first = F.min(F.struct("seq", quality.any_missing(rows).alias("incomplete"))).alias("first")
+    keys = rows.groupBy("ticker", "hour_key").agg(F.count(F.lit(1)).alias("rows"), first)
+    per_key = keys.groupBy("hour_key").agg(
+        F.sum("rows").alias("raw_rows"),
         F.count(F.lit(1)).alias("keys"),
-        F.count_if(quality.any_missing(first)).alias("rejected"),
+        F.count_if("first.incomplete").alias("rejected"),
         F.count("ticker").alias("tickers"),
     )
     unique = deduplicated(spark, folder).groupBy("hour_key").agg(F.count(F.lit(1)).alias("unique_rows"))
