@@ -7,9 +7,10 @@
    shares keys, so pairs are not listed: each key names a pivot, the member
    that shares most keys with others (for edited copies, their original), and
    members are compared with their pivot on full shingle sets.
-3. Where a pivot's group still falls into several components, its members are
-   compared with each other in blocks of bounded size, on full sets again, so
-   that no link between texts of the group is lost.
+3. Where a pivot's group still falls into several components, those outside the
+   largest one are compared with all members in blocks of bounded size, on full
+   sets again, so that no link between texts of the group is lost. The largest
+   component is not compared with itself, so a few strays cost little.
 4. Connected components of the links give the classes.
 """
 
@@ -20,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,21 +39,27 @@ BLOCK = 256
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
-    """Per row of (id, text): digest of its words, number of shingles, band keys."""
+    """Per row of (id, text): digest of its words, number of shingles, band keys.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Without words the id stands in for them; without an id there is no digest.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for key, text in zip(batch["id"], batch["text"]):
-                tokens = words(text)
+            digests, sizes, bands = [], [], []
+            for text in batch["text"]:
+                tokens = words(text.as_py())
                 hashes = shingle_hashes(tokens, SHINGLE_WORDS)
-                named = b" ".join(tokens) if tokens else b" %s" % str(key).encode()
-                keys = band_keys(signature(hashes, BANDS * BAND_ROWS), BAND_ROWS) if tokens else np.empty(0, np.int64)
-                out.append((key, hashlib.blake2b(named, digest_size=16).digest(), len(hashes), keys))
-            yield pd.DataFrame(out, columns=["id", "digest", "n", "bands"])
+                digests.append(hashlib.blake2b(b" ".join(tokens), digest_size=16).digest() if tokens else None)
+                sizes.append(len(hashes))
+                bands.append(band_keys(signature(hashes, BANDS * BAND_ROWS), BAND_ROWS) if tokens else [])
+            columns = [batch["id"], pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "n", "bands"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(run, f"id {kind}, digest binary, n bigint, bands array<bigint>")
+    prints = docs.mapInArrow(run, f"id {kind}, digest binary, n bigint, bands array<bigint>")
+    named = F.coalesce("digest", F.col("id").cast("string").cast("binary"))
+    return prints.withColumn("digest", F.when(F.col("id").isNotNull(), named))
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -125,14 +133,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document reaches over links, itself included) and ``kept`` (true for that
     least id), one row per input row.
 
-    A null text, or one without words, has no shingles and is its own class.
+    A null text, or one without words, has no shingles and is its own class. So
+    is a row without an id: its ``component_id`` is null, and it is kept.
     Of equal texts the least id is kept. Rows that repeat an id count as one
     document, which is linked where any of its texts is. An empty table gives
     an empty result; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     prints = materialize(_fingerprints(docs))
-    texts = prints.groupBy("digest").agg(F.min("id").alias("text_id"), F.any_value("bands").alias("bands"))
+    texts = prints.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("text_id"), F.any_value("bands").alias("bands"))
     members = texts.select("text_id", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = materialize(members.join(sizes, "bucket"))
@@ -153,12 +162,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component = F.coalesce("parent", "id").alias("component")
     groups = pairs.select(F.col("a").alias("pivot"), F.explode(F.array("a", "b")).alias("id")).distinct()
     groups = groups.join(tree.withColumnRenamed("node", "id"), "id", "left").select("pivot", "id", component)
-    mixed = groups.groupBy("pivot").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.filter("low != high").select("pivot", F.ceil(F.col("size") / BLOCK).alias("parts"))
+    mixed = groups.groupBy("pivot", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("pivot")
+    mixed = mixed.agg(F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("top")).filter("size > top.size")
+    # The largest component fills the parts from 0 to main - 1, the others those from main on.
+    mixed = mixed.select(
+        "pivot",
+        F.col("top.component").alias("largest"),
+        F.ceil(F.col("top.size") / BLOCK).alias("main"),
+        F.ceil((F.col("size") - F.col("top.size")) / BLOCK).alias("rest"),
+    )
+    inner = F.col("component") == F.col("largest")
     blocks = (
         groups.join(mixed, "pivot")
-        .withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
-        .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
+        .withColumn("part", F.when(inner, F.expr("pmod(xxhash64(id), main)")).otherwise(F.expr("main + pmod(xxhash64(id), rest)")))
+        .withColumn("other", F.explode(F.sequence(F.when(inner, F.col("main")).otherwise(F.lit(0)), F.expr("main + rest - 1"))))
         .select("pivot", "id", "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
     grouped = blocks.join(sets, "id").groupBy("pivot", "low", "high")
@@ -169,7 +186,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = texts.select("digest", "text_id").join(tree.withColumnRenamed("node", "text_id"), "text_id", "left")
     classes = classes.select("digest", F.coalesce("parent", "text_id").alias("component_id"))
     return prints.join(classes, "digest", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
 
