@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,21 +75,22 @@ def word_tokenizer(path: str) -> WordTokenizer:
 def tokenized(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of each document, each ended by ``END_OF_DOCUMENT``, and its place in its partition."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part, place = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), 0
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                rows = batch.iloc[low : low + 500]
-                tokens = [ids + end for ids in tokenizer.encode([text or "" for text in rows["text"]])]
+            for low in range(0, batch.num_rows, 500):
+                rows = batch.slice(low, 500)
+                tokens = [ids + end for ids in tokenizer.encode([text or "" for text in rows["text"].to_pylist()])]
                 sizes = np.array([len(x) // 4 for x in tokens], np.int64)
                 places = place + np.cumsum(sizes) - sizes
                 place += int(sizes.sum())
-                yield pd.DataFrame({"id": rows["id"].to_numpy(), "part": part, "place": places, "n": sizes, "tokens": tokens})
+                columns = [rows["id"], pa.array([part] * len(sizes), pa.int64()), pa.array(places), pa.array(sizes), pa.array(tokens, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "part", "place", "n", "tokens"])
 
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(run, f"id {kind}, part bigint, place bigint, n bigint, tokens binary")
+    return docs.mapInArrow(run, f"id {kind}, part bigint, place bigint, n bigint, tokens binary")
 
 
 def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,8 +103,8 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, id
     integers). A piece with ``start + length < doc_tokens`` goes on in the next
     sequence.
 
-    A null or empty text is just the end token. Rows that repeat an id are
-    packed as separate documents. An empty table gives no pieces; other columns
+    A null or empty text is just the end token. Rows that repeat an id, or have
+    none, are packed as separate documents. An empty table gives no pieces; other columns
     are ignored.
     """
     stored = materialize(tokenized(docs, tokenizer_path, id_col, text_col))

@@ -18,6 +18,7 @@ from quotelake.sources.tables import read_table
 SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+MEASURES = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_stop_words n_upper_words n_echo_words".split()
 #: Frequent words of English, French, German and Spanish.
 STOP_WORDS = (
     "the of and to in is that for on with as are this by it be a an was from or at "
@@ -76,9 +77,10 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     word that equal an earlier line), ``n_repeat_words`` (words in 8-word
     windows that occur twice or more), ``n_lines``, ``n_stop_words``,
     ``n_upper_words`` (two or more letters, none lower-case) and
-    ``n_echo_words`` (equal to the word before).
+    ``n_echo_words`` (equal to the word before). They replace columns of the
+    same name. A null text has no words.
     """
-    names = docs.columns
+    names = [name for name in docs.columns if name not in MEASURES]
     text = F.coalesce(F.col(text_col), F.lit(""))
     solid = F.translate(text, SPACE, "")
     trimmed = F.btrim(text, F.lit(SPACE))
@@ -126,7 +128,7 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     base = (F.col("n_words") < BASE_LEAST_WORDS) | (100 * F.col("n_repeat_words") > BASE_MOST_REPEATED_PERCENT * F.col("n_words"))
     failed = F.array_compact(F.array(*[F.when(_broken(rule), rule.name) for rule in rules]))
-    return measured.select("*", base.alias("base_failed"), failed.alias("failed_rules"), (~reduce(or_, map(_broken, rules), base)).alias("kept"))
+    return measured.withColumns({"base_failed": base, "failed_rules": failed, "kept": ~reduce(or_, map(_broken, rules), base)})
 
 
 def passing(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -86,9 +86,10 @@ def shard_by_bytes(rows: DataFrame, size: str, key: str, shards: int = SHARDS, t
     2^62 - 1, such as ``sort_key``; neither may be null. A shard misses its
     equal share by at most ``tolerance`` of it, or by one row where rows are
     larger. Rows of one key stay together. An empty table gives an empty
-    result, and fewer rows than shards leave some shards empty.
+    result, and fewer rows than shards leave some shards empty. The added
+    columns replace any of the same name.
     """
-    rows = materialize(rows)
+    rows = materialize(rows.drop("shard", "slot"))
     cuts = find_cuts(rows, shards, size, key, tolerance)
     passed: Sequence[Column] = [(F.col(key) >= F.lit(cut).cast("bigint")).cast("int") for cut in cuts]
     shard = sum(passed, F.lit(0))

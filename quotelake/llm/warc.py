@@ -47,7 +47,8 @@ def _header(fields: dict[str, Column]) -> Column:
 
 
 def _record_id(key: Column, digest: Column) -> Column:
-    return F.concat(F.lit("<urn:page:"), F.url_encode(key.cast("string")), F.lit(":"), digest, F.lit(">"))
+    name = F.coalesce(F.url_encode(key.cast("string")), F.lit(""))
+    return F.concat(F.lit("<urn:page:"), name, F.lit(":"), digest, F.lit(">"))
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str, payload: Column, uri: Column, segment_bytes: int = SEGMENT_BYTES) -> None:
@@ -55,7 +56,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str, payload: Column, uri
 
     Of payloads that are equal and have at least ``LEAST_REVISIT_BYTES``, that
     of the greatest id is stored. A null payload counts as empty, and a record
-    with a null URI has no target. Repeated rows give repeated records.
+    with a null URI has no target. Repeated rows give repeated records. A page
+    without an id is always stored, as a record whose id has an empty name.
     """
     pages = pages.select(F.col(id_col).alias("id"), F.coalesce(payload.cast("binary"), F.lit(b"")).alias("payload"), uri.alias("uri"))
     pages = pages.withColumn("digest", F.sha1("payload"))
@@ -192,7 +194,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = fresh_dir(spark, "warc")
     write_archive(read_table(spark, folder, "pages"), path, "page_id", F.col("html"), F.col("url"))
-    page = lambda c: F.regexp_extract(c, r"^<urn:page:([^:>]*)", 1).cast("bigint")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:([^:>]*)", 1).try_cast("bigint")
     records = read_archive(spark, path).select(
         "record_id", "record_type", "refers_to", F.octet_length("payload").cast("bigint").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
     )

@@ -62,7 +62,9 @@ def classes_by_brute_force(rows: list[tuple]) -> dict[int, int]:
     return least
 
 
-def test_near_duplicate_classes_match_brute_force(docs):
+@pytest.mark.parametrize("block", [near_dups.BLOCK, 3])
+def test_near_duplicate_classes_match_brute_force(docs, monkeypatch, block):
+    monkeypatch.setattr(near_dups, "BLOCK", block)
     want = classes_by_brute_force(document_rows())
     got = near_dups.near_duplicates(docs).collect()
     assert len(got) == len(document_rows())
@@ -70,6 +72,46 @@ def test_near_duplicate_classes_match_brute_force(docs):
     assert all(row.kept == (row.doc_id == row.component_id) for row in got)
 
 
+LARGE = 2**60 + 1
+
+
+@pytest.fixture(scope="module")
+def nameless(spark):
+    """Rows without an id beside ids too large for a float, repeated rows, and columns named like results."""
+    prose = "the people of that town were glad to see it come to a good end for all of them and it was the best plan of the year"
+    rows = [(None, prose), (None, prose), (None, None), (LARGE, "a " + prose), (LARGE, "a " + prose), (LARGE + 2, None), (LARGE + 4, prose)]
+    clashing = [f"{at} AS {name}" for at, name in enumerate("id n part tokens digest bands n_words words lines shard slot kept stored".split())]
+    return spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1).selectExpr("*", *clashing)
+
+
+def test_rows_without_an_id_leave_other_ids_whole(nameless, scratch_dir):
+    found = near_dups.near_duplicates(nameless).select("doc_id", "component_id", "kept").collect()
+    want = [(None, None, True)] * 3 + [(LARGE, LARGE, True)] * 2 + [(LARGE + 2, LARGE + 2, True), (LARGE + 4, LARGE, False)]
+    assert Counter(map(tuple, found)) == Counter(want)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    assert Counter(row.doc_id for row in packing.pack(nameless, path).collect()) == Counter(x[0] for x in want)
+    left = corpus_pipeline.near_duplicates(nameless.sparkSession, nameless, scratch_dir)
+    assert left.columns == nameless.columns
+    assert Counter(row.doc_id for row in left.collect()) == Counter([None, None, LARGE, LARGE + 2])
+
+
+def test_added_columns_replace_those_of_the_same_name(nameless):
+    judged = quality.judge(quality.measure(nameless))
+    assert judged.columns.count("n_words") == judged.columns.count("kept") == 1
+    assert Counter(row.n_words for row in judged.collect()) == Counter([28] * 3 + [29] * 2 + [0] * 2)
+    keyed = nameless.withColumns({"size": F.lit(1), "key": sharding.sort_key(F.col("text"), F.col("doc_id"))})
+    sharded = sharding.shard_by_bytes(keyed, "size", "key", 2)
+    assert sharded.columns.count("shard") == sharded.columns.count("slot") == 1 and sharded.count() == 7
+
+
+def test_archived_pages_without_an_id_keep_their_payload(spark, nameless, scratch_dir):
+    path = os.path.join(scratch_dir, "warc")
+    warc.write_archive(nameless, path, "doc_id", F.repeat("text", 50), F.lit(None), segment_bytes=3000)
+    found = warc.read_archive(spark, path).collect()
+    assert len(found) == 7 and all(row.complete for row in found)
+    assert Counter(len(row.payload) for row in found if ":page::" in row.record_id) == Counter([50 * 115, 50 * 115, 0])
+
+
 def test_members_not_linked_to_the_pivot_keep_their_links():
     base = np.arange(100, dtype=np.uint64)
     moved = np.concatenate([base[8:], np.arange(200, 206, dtype=np.uint64)])
