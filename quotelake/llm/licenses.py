@@ -1,15 +1,17 @@
-"""Finding license notices in documents by conditional compression.
+"""Finding license notices in documents by wording and conditional compression.
 
-A text that follows a template compresses far better when the compressor has
-read the template first. Lines that speak of rights are compressed with each
-template as a raw dictionary, the templates are ranked by the bytes they save,
-and the winner is confirmed by the words in which notice and template differ.
+Words that speak of rights mark the places where a notice may stand. Around
+each, the document's words are compared with every template, so line breaks,
+comment marks and other text on the line don't matter. A text that follows a
+template compresses far better when the compressor has read the template first;
+the bytes saved tell how much of the notice the template explains.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,7 +19,6 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.decontamination import plain_words
 from quotelake.llm.edit_distance import WordPattern
 from quotelake.sources.tables import read_table
 
@@ -48,59 +49,89 @@ TEMPLATES = {
     "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0."],
     "all-rights-reserved": ["All rights reserved."],
 }
-#: Lines without any of these words hold no notice.
+#: Every notice holds one of these.
 CANDIDATE = re.compile(r"licen[cs]|rights reserved|permission|permitted|redistribut|public domain", re.IGNORECASE)
+WORD = re.compile(r"\w+")
 #: Words that may differ from the template, in percent of its words.
 DIFFER_PERCENT = 20
 NOTICE = "array<struct<line:int, license:string, saved_percent:double, edits:int, differences:array<string>>>"
 
 
+def _words(text: str) -> tuple[list[str], list[int], list[int]]:
+    """The text's words in lower case, where each begins, and the numbers of those that may belong to a notice."""
+    found = [(x.group().lower(), x.start()) for x in WORD.finditer(text)]
+    starts = [start for _, start in found]
+    return [word for word, _ in found], starts, [bisect_right(starts, x.start()) - 1 for x in CANDIDATE.finditer(text)]
+
+
+class Template:
+    """One wording of a notice, to be found in the words of a document."""
+
+    def __init__(self, name: str, text: str) -> None:
+        self.license = name
+        self.words, _, self._marks = _words(text)
+        self._distinct = set(self.words)
+        self._forward, self._backward = WordPattern(self.words), WordPattern(self.words[::-1])
+        self._most = len(self.words) * DIFFER_PERCENT // 100
+        learned = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compressor = zstandard.ZstdCompressor(level=19, dict_data=learned)
+
+    def matches(self, words: list[str], marks: list[int]) -> set[tuple[int, int, int]]:
+        """First word, end and edits of each copy that has a marked word where the template has one."""
+        found = set()
+        for begin in {at - own for at in marks for own in self._marks}:
+            low = max(0, begin - self._most)
+            window = words[low : max(0, begin + len(self.words) + self._most)]
+            # Each word that is missing costs an edit; most places are ruled out by that.
+            if len(self._distinct.difference(window)) > self._most:
+                continue
+            edits, end = self._forward.best_match(window)
+            if edits <= self._most:
+                # No copy as good ends earlier, so the best one read backwards ends here too.
+                size = self._backward.best_match(window[:end][::-1])[1]
+                found.add((low + end - size, low + end, edits))
+        return found
+
+
 class LicenseScan:
-    """Compares candidate lines with all templates."""
+    """Compares the places where notices may stand with all templates."""
 
     def __init__(self, templates: dict[str, list[str]]) -> None:
-        self._templates = []
-        for name, texts in templates.items():
-            for text in texts:
-                learned = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                words = plain_words(text)
-                self._templates.append((name, words, WordPattern(words), zstandard.ZstdCompressor(level=19, dict_data=learned)))
+        self._templates = [Template(name, text) for name, texts in templates.items() for text in texts]
         self._plain = zstandard.ZstdCompressor(level=19)
 
     def notices(self, text: str | None) -> list[dict]:
-        """At most one notice per line: the template that saves most among those whose wording fits."""
-        found = []
-        for match in CANDIDATE.finditer(text or ""):
-            number = text.count("\n", 0, match.start())
-            if found and found[-1][0] == number:
-                continue
-            begin = text.rfind("\n", 0, match.start()) + 1
-            end = text.find("\n", match.end())
-            found.append((number, text[begin : end if end >= 0 else len(text)]))
-        return [notice for number, line in found if (notice := self._best(number, line))]
-
-    def _best(self, number: int, line: str) -> dict | None:
-        data, words = line.encode("utf-8", "surrogatepass"), plain_words(line)
-        alone = len(self._plain.compress(data))
-        saved = [(alone - len(compressor.compress(data)), at) for at, (*_, compressor) in enumerate(self._templates)]
-        for gain, at in sorted(saved, key=lambda x: (-x[0], x[1])):
-            name, own, pattern, _ = self._templates[at]
-            edits, end = pattern.best_match(words)
-            if gain <= 0 or 100 * edits > DIFFER_PERCENT * pattern.size:
-                continue
-            copy = words[max(0, end - pattern.size) : end]
-            changes = [x for x in difflib.ndiff(own, copy) if x[0] in "-+"]
-            return {"line": number, "license": name, "saved_percent": 100 * gain / alone, "edits": edits, "differences": changes}
-        return None
+        """All notices in the text's order; of templates that match the same words, the closest and longest one."""
+        if not text or not CANDIDATE.search(text):
+            return []
+        words, starts, marks = _words(text)
+        found = [(template, *match) for template in self._templates for match in template.matches(words, marks)]
+        found.sort(key=lambda x: (x[3], -len(x[0].words), x[1]))
+        taken: set[int] = set()
+        chosen = []
+        for template, begin, end, edits in found:
+            if taken.isdisjoint(range(begin, end)):
+                taken.update(range(begin, end))
+                chosen.append((begin, end, edits, template))
+        notices, line, at = [], 0, 0
+        for begin, end, edits, template in sorted(chosen, key=lambda x: x[0]):
+            line, at = line + text.count("\n", at, starts[begin]), starts[begin]
+            data = text[at : starts[end - 1] + len(words[end - 1])].encode("utf-8", "surrogatepass")
+            alone = len(self._plain.compress(data))
+            saved = 100 * (alone - len(template.compressor.compress(data))) / alone
+            changes = [x for x in difflib.ndiff(template.words, words[begin:end]) if x[0] in "-+"] if edits else []
+            notices.append({"line": line, "license": template.license, "saved_percent": saved, "edits": edits, "differences": changes})
+        return notices
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text: Column | None = None, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """Every license notice in every document.
 
-    Returns one row per notice: ``id_col``, ``line`` (from 0), ``license``,
-    ``saved_percent`` (of the line's compressed size, thanks to the template),
-    ``edits`` and ``differences`` (words missing, ``- word``, or added, ``+ word``).
-    Null and empty texts have none, and repeated documents are reported each.
+    Returns one row per notice: ``id_col``, ``line`` (from 0, where the notice
+    begins), ``license``, ``saved_percent`` (of the notice's compressed size,
+    thanks to the template), ``edits`` and ``differences`` (words missing,
+    ``- word``, or added, ``+ word``). Notices don't overlap. Null and empty
+    texts have none, and repeated documents are reported each.
     """
 
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -331,6 +331,16 @@ def test_license_notices_by_wording(spark):
     assert next(row.differences for row in found if row.doc_id == 7) == ["- license", "+ licence"]
 
 
+def found_licenses(text: str) -> list[tuple]:
+    return [(x["line"], x["license"], x["edits"]) for x in licenses.LicenseScan(licenses.TEMPLATES).notices(text)]
+
+
+def test_license_notice_within_a_long_line():
+    prose = " ".join(sentence(random.Random(9), 2000))
+    for name, texts in licenses.TEMPLATES.items():
+        assert [found_licenses(f"{prose}\n{prose} {text} {prose}") for text in texts] == [[(1, name, 0)]] * len(texts)
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(spark, scratch_dir):
     rng = random.Random(8)
     prose = "the people of that town were glad to see it come to a good end for all of them and it was the best plan of the year"
