@@ -22,6 +22,21 @@ from pyspark.sql import functions as F
 from quotelake.llm.edit_distance import WordPattern
 from quotelake.sources.tables import read_table
 
+GNU = "under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+GNU_ONLY = "under the terms of the GNU {}, version {}, as published by the Free Software Foundation"
+GNU_SHORT = "This work is licensed under the GNU {}, version {}."
+CC_SHORT = "Licensed under CC {} 4.0."
+CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    return [text.format(name, version) for text in (GNU_SHORT, GNU, GNU_ONLY)]
+
+
+def _creative_commons(short: str, name: str) -> list[str]:
+    return [CC_SHORT.format(short), CC.format(name)]
+
+
 #: Notices in common use, by SPDX identifier where there is one.
 TEMPLATES = {
     "MIT": [
@@ -34,24 +49,33 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "BSD-3-Clause": [
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0."],
     "all-rights-reserved": ["All rights reserved."],
 }
-#: Every notice holds one of these.
-CANDIDATE = re.compile(r"licen[cs]|rights reserved|permission|permitted|redistribut|public domain", re.IGNORECASE)
+#: Every notice holds one of these; they may be split by a line break and comment marks.
+CANDIDATE = re.compile(r"licen[cs]|rights\W+reserved|permission|permitted|redistribut|public\W+domain", re.IGNORECASE)
 WORD = re.compile(r"\w+")
+#: A line break with the comment marks and spaces around it.
+BREAK = re.compile(r"\s*\n[\s#*/;%!|>-]*")
 #: Words that may differ from the template, in percent of its words.
 DIFFER_PERCENT = 20
 NOTICE = "array<struct<line:int, license:string, saved_percent:double, edits:int, differences:array<string>>>"
@@ -116,7 +140,7 @@ class LicenseScan:
         notices, line, at = [], 0, 0
         for begin, end, edits, template in sorted(chosen, key=lambda x: x[0]):
             line, at = line + text.count("\n", at, starts[begin]), starts[begin]
-            data = text[at : starts[end - 1] + len(words[end - 1])].encode("utf-8", "surrogatepass")
+            data = BREAK.sub(" ", text[at : starts[end - 1] + len(words[end - 1])]).encode("utf-8", "surrogatepass")
             alone = len(self._plain.compress(data))
             saved = 100 * (alone - len(template.compressor.compress(data))) / alone
             changes = [x for x in difflib.ndiff(template.words, words[begin:end]) if x[0] in "-+"] if edits else []

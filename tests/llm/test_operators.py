@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -341,6 +342,17 @@ def test_license_notice_within_a_long_line():
         assert [found_licenses(f"{prose}\n{prose} {text} {prose}") for text in texts] == [[(1, name, 0)]] * len(texts)
 
 
+def test_license_notice_wrapped_in_a_comment():
+    for name in ("MIT", "BSD-3-Clause", "Apache-2.0"):
+        lines = textwrap.wrap(licenses.TEMPLATES[name][-1], 76)
+        assert found_licenses("/*\n" + "".join(f" * {x}\n" for x in lines) + " */") == [(1, name, 0)]
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    assert found_licenses(gnu) == [(1, "GPL-3.0", 0)]
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(spark, scratch_dir):
     rng = random.Random(8)
     prose = "the people of that town were glad to see it come to a good end for all of them and it was the best plan of the year"
