@@ -130,7 +130,8 @@ class LicenseScan:
             return []
         words, starts, marks = _words(text)
         found = [(template, *match) for template in self._templates for match in template.matches(words, marks)]
-        found.sort(key=lambda x: (x[3], -len(x[0].words), x[1]))
+        # A template may differ in a fifth of its words, so each difference outweighs five that agree.
+        found.sort(key=lambda x: (100 * x[3] - DIFFER_PERCENT * len(x[0].words), x[3], x[1]))
         taken: set[int] = set()
         chosen = []
         for template, begin, end, edits in found:

@@ -353,6 +353,13 @@ def test_license_notice_wrapped_in_a_comment():
     assert found_licenses(gnu) == [(1, "GPL-3.0", 0)]
 
 
+def test_every_license_notice_of_a_line_by_its_closest_template():
+    assert found_licenses("All rights reserved. Licensed under CC BY-NC 4.0.") == [(0, "all-rights-reserved", 0), (0, "CC-BY-NC-4.0", 0)]
+    gnu = [f"This work is licensed under the GNU {x}General Public License, version {y}." for x, y in (("", 3), ("Lesser ", 3), ("", 2))]
+    assert found_licenses(" ".join(gnu)) == [(0, "GPL-3.0", 0), (0, "LGPL-3.0", 0), (0, "GPL-2.0", 0)]
+    assert found_licenses(licenses.TEMPLATES["Apache-2.0"][-1].replace("obtain", "get")) == [(0, "Apache-2.0", 1)]
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(spark, scratch_dir):
     rng = random.Random(8)
     prose = "the people of that town were glad to see it come to a good end for all of them and it was the best plan of the year"
