@@ -18,7 +18,7 @@ from quotelake.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass every quality rule; null and empty texts don't."""
-    return quality.passing(docs)
+    return quality.passing(docs, lang_col="lang")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

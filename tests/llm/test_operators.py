@@ -240,6 +240,17 @@ def test_quality_rules_keep_prose_and_reject_noise(spark):
     assert [tuple(row) for row in kept.collect()] == [(0, prose, 7)]
 
 
+def test_quality_rules_keep_clean_text_of_any_language(spark):
+    russian = "Наша школа стоит рядом с большой рекой, где летом дети ловят рыбу, а зимой катаются на коньках до самого вечера вместе с родителями."
+    greek = "Το σχολείο μας βρίσκεται δίπλα στο μεγάλο ποτάμι, όπου τα παιδιά ψαρεύουν κάθε καλοκαίρι και παίζουν μέχρι αργά το βράδυ μαζί με τους φίλους."
+    chinese = " ".join(f"我们的学校在第{at}条大河旁边,夏天孩子们常常在那里钓鱼。" for at in range(25))
+    polish = "Nasza szkoła stoi obok dużej rzeki, gdzie latem dzieci łowią ryby, zimą zaś jeżdżą razem z rodzicami na łyżwach aż do późnego wieczora."
+    noise = " ".join(sentence(random.Random(3), 60))
+    rows = [(0, russian, None), (1, greek, "el"), (2, chinese, "zh-CN"), (3, polish, "pl"), (4, noise, "en"), (5, noise, None), (6, russian, "en"), (7, noise, "de_AT")]
+    kept = quality.passing(spark.createDataFrame(rows, "doc_id int, text string, lang string"), lang_col="lang")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 6]
+
+
 def test_shards_have_equal_bytes_and_dense_slots(spark):
     rows = spark.range(5000).select(
         "id", (F.col("id") % 97 + 1).alias("size"), sharding.sort_key(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")), F.col("id")).alias("key")
