@@ -2,8 +2,9 @@
 
 Every paragraph scores by its length and commas and passes its points to the
 elements around it, fewer the further out; links discount them. The element
-with most points is the article's container, and siblings that score well join
-it. Page furniture, such as menus and comments, is left out beforehand.
+with most points is the article's container, and all other parts of the page that
+are not mostly links join it, unless an <article> or <main> sets the bounds. Page
+furniture, such as menus and comments, is left out beforehand.
 """
 
 from __future__ import annotations
@@ -34,8 +35,7 @@ FURNITURE_NAMES = set(
 )
 #: Elements around the article that such names must not remove.
 LANDMARKS = {"article", "main"}
-#: Points that a sibling needs to join the best container, as a share of the container's.
-SIBLING_SHARE = 0.2
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Element:
@@ -144,6 +144,28 @@ def _blocks(root: Element) -> list[tuple[Element, str, int]]:
     return found
 
 
+def _around_container(blocks: list[tuple[Element, str, int]], outer: list[Element]) -> list[str]:
+    """The texts in the container, ``outer[0]``, and in all parts around it that are not mostly links."""
+    path = {id(x) for x in outer}
+    sizes: dict[int, tuple[int, int]] = {}
+    for owner, text, links in blocks:
+        at = owner
+        while id(at) not in path:
+            size, linked = sizes.get(id(at), (0, 0))
+            sizes[id(at)], at = (size + len(text), linked + links), at.parent
+    kept = []
+    for owner, text, links in blocks:
+        at, prose = owner, id(owner) in path and 2 * links < len(text)
+        while id(at) not in path:
+            size, linked = sizes[id(at)]
+            # A heading within a part belongs to what follows it there.
+            prose |= 2 * linked < size and (at.tag not in HEADINGS or id(at.parent) in path)
+            at = at.parent
+        if prose or at is outer[0]:
+            kept.append(text)
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty if the page has none.
 
@@ -173,16 +195,15 @@ def main_text(html: str | None) -> str:
     outer = [best]
     while outer[-1].parent is not None:
         outer.append(outer[-1].parent)
-    best = next((x for x in reversed(outer) if x.tag in LANDMARKS), best)
-    chosen = {id(best)}
-    if best.parent is not None and best.tag not in LANDMARKS:
-        chosen |= {id(x) for x in best.parent.parts if isinstance(x, Element) and x.points >= SIBLING_SHARE * best.points}
+    bounds = next((x for x in reversed(outer) if x.tag in LANDMARKS), None)
+    if bounds is None:
+        return "\n".join(_around_container(blocks, outer))
     kept = []
-    for owner, text, links in blocks:
-        at, beside = owner, owner.parent is best.parent and best.tag not in LANDMARKS and 4 * links < len(text)
-        while at is not None and id(at) not in chosen:
+    for owner, text, _ in blocks:
+        at = owner
+        while at is not None and at is not bounds:
             at = at.parent
-        if at is not None or beside:
+        if at is not None:
             kept.append(text)
     return "\n".join(kept)
 

@@ -325,6 +325,14 @@ def test_main_text_keeps_the_article_only(container):
     assert main_text.main_text(PAGE.format(article=article)) == "A & B\nOne, two bold three.\nNext <p> here, and more.\nItem"
 
 
+def test_main_text_keeps_all_parts_of_a_split_article():
+    long = "".join(f"<p>Paragraph {at}, which is long, goes on, and on, and says {'more and ' * 20}more.</p>" for at in range(10))
+    menu = "<div><h3>Read on</h3><ul><li><a href='/a'>One other page</a></li><li><a href='/b'>And another one</a></li></ul></div>"
+    split = f"<div><div><h2>First</h2><div>{long}</div></div><div><h2>Last</h2><div><p>The end.</p></div></div>{menu}</div><div><p>A note.</p></div>"
+    lines = main_text.main_text(PAGE.format(article=split)).split("\n")
+    assert lines[0] == "First" and len(lines) == 14 and lines[11:] == ["Last", "The end.", "A note."]
+
+
 def test_main_text_of_odd_pages():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
     assert main_text.main_text("plain text") == "plain text"
