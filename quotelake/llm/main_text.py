@@ -36,6 +36,8 @@ FURNITURE_NAMES = set(
 #: Elements around the article that such names must not remove.
 LANDMARKS = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Characters from which a text outside <p> counts as a paragraph.
+PARAGRAPH = 40
 
 
 class Element:
@@ -68,6 +70,8 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
         self.named: list[Element] = []
+        self.forms: list[Element] = []
+        self.labels: list[Element] = []
 
     def _close(self, tag: str, within: set[str]) -> None:
         at: Element | None = self.open
@@ -92,8 +96,12 @@ class _Tree(HTMLParser):
             at: Element | None = self.open
             while at is not None and not at.landmark:
                 at.landmark, at = True, at.parent
-        elif not element.removed and attrs and _named_furniture(attrs):
+        elif (tag == "form" or not element.removed) and attrs and _named_furniture(attrs):
             self.named.append(element)
+        elif tag == "form":
+            self.forms.append(element)
+        if tag == "label":
+            self.labels.append(element)
         if tag not in VOID:
             self.open = element
 
@@ -144,6 +152,28 @@ def _blocks(root: Element) -> list[tuple[Element, str, int]]:
     return found
 
 
+def _keep_page_forms(tree: _Tree) -> None:
+    """Keep forms around an article or most of the page's paragraphs, without their labels."""
+    for label in tree.labels:
+        at = label.parent
+        while at is not None and at.tag != "form":
+            at = at.parent
+        label.removed |= at is not None
+    for form in tree.forms:
+        form.removed = False
+    whole, inside = 0, {id(form): 0 for form in tree.forms}
+    for owner, text, links in _blocks(tree.root):
+        if owner.tag == "p" or len(text) >= PARAGRAPH:
+            whole += len(text) - links
+            at = owner
+            while at is not None:
+                if id(at) in inside:
+                    inside[id(at)] += len(text) - links
+                at = at.parent
+    for form in tree.forms:
+        form.removed = not form.landmark and 2 * inside[id(form)] <= whole
+
+
 def _around_container(blocks: list[tuple[Element, str, int]], outer: list[Element]) -> list[str]:
     """The texts in the container, ``outer[0]``, and in all parts around it that are not mostly links."""
     path = {id(x) for x in outer}
@@ -177,6 +207,8 @@ def main_text(html: str | None) -> str:
     tree.close()
     for element in tree.named:
         element.removed = not element.landmark
+    if tree.forms or tree.labels:
+        _keep_page_forms(tree)
     blocks = _blocks(tree.root)
     for owner, text, links in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * max(0.0, 1 - links / len(text))

@@ -333,6 +333,13 @@ def test_main_text_keeps_all_parts_of_a_split_article():
     assert lines[0] == "First" and len(lines) == 14 and lines[11:] == ["Last", "The end.", "A note."]
 
 
+@pytest.mark.parametrize("container", ["article", "main", "div"])
+def test_main_text_of_a_page_within_a_form(container):
+    fields = "<label>Search for</label><input name='q'><select><option>All</option></select><button>Go</button>"
+    page = f"<form id='form1'>{fields}<{container}><p>One paragraph, of some length.</p><p>Two.</p></{container}></form>"
+    assert main_text.main_text(PAGE.format(article=page)) == "One paragraph, of some length.\nTwo."
+
+
 def test_main_text_of_odd_pages():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<nav>x</nav>") == ""
     assert main_text.main_text("plain text") == "plain text"
