@@ -22,11 +22,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, that of the least id.
+    """One document of each group of near copies, 80 % similar or more, that of the least id.
 
     Rows that repeat both id and text stay once; so do equal texts without an id.
     """
-    kept = materialize(near_dups.near_duplicates(docs).filter("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")))
+    kept = materialize(near_dups.near_duplicates(docs, percent=80).filter("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")))
     left = docs.join(kept.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
     return left if kept.filter("rows > 1").isEmpty() else left.dropDuplicates(["doc_id", "text"])
 

@@ -386,6 +386,13 @@ def test_every_license_notice_of_a_line_by_its_closest_template():
     assert found_licenses(licenses.TEMPLATES["Apache-2.0"][-1].replace("obtain", "get")) == [(0, "Apache-2.0", 1)]
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    words = sentence(random.Random(10), 100)
+    copy = [f"new{at}" if at in (30, 60) else word for at, word in enumerate(words)]  # shares 86 of 106 shingles
+    rows = [(1, " ".join(words), "en", None, None), (2, " ".join(copy), "en", None, None)]
+    assert [row.doc_id for row in corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, DOCS), "").collect()] == [1]
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(spark, scratch_dir):
     rng = random.Random(8)
     prose = "the people of that town were glad to see it come to a good end for all of them and it was the best plan of the year"
