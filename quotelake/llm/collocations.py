@@ -30,8 +30,8 @@ STOPS = b".,;:!?\n\x0b\x0c\r"
 STOP = xxhash.xxh64_intdigest(b".")
 PLAIN = bytes.maketrans(STOPS + b"\t", b"." * len(STOPS) + b" ")
 #: Bytes of text worked on at once, and hashes gathered before they are counted.
-CHUNK_BYTES = 2 << 20
-GATHERED = 4_000_000
+CHUNK_BYTES = 1 << 20
+GATHERED = 1_000_000
 #: Hashes are cut to this many bits to be counted, and to that many in the filter sent to all tasks (8 MB).
 COUNTED_BITS, FILTER_BITS = 36, 26
 #: Parts in which each language's phrases are ranked first.
