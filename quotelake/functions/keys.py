@@ -63,3 +63,9 @@ def batch_id(token: Column | str) -> Column:
         term = chunk * F.lit(weight)
         total = term if total is None else total + term
     return F.pmod(total, F.lit(LINEAGE_MODULUS)).cast("bigint")
+
+
+def hour_number(ts: Column | str) -> Column:
+    """Whole hours of a zone-free timestamp since 1970 began, free of the session's time zone."""
+    since = _col(ts).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return since.cast("interval hour").cast("bigint")
