@@ -6,13 +6,13 @@ import os
 
 import pytest
 
-from quotelake.plans import feed, runs, stored
+from quotelake.plans import feed, runs, stored, trends
 from tests.compare import assert_same
 from tests.conftest import data_root
 
 JOBS = [
     (module, name)
-    for module in (feed, runs, stored)
+    for module in (feed, runs, stored, trends)
     for name in dir(module)
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(module, name[:-4].lower())
 ]
