@@ -24,6 +24,7 @@ from quotelake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
+STOPS = (",", ".", ";", ":", "!", "?")
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids a Python worker remembers; the memory is cleared when it is full.
 REMEMBERED_WORDS = 1_000_000
@@ -32,8 +33,9 @@ REMEMBERED_WORDS = 1_000_000
 class WordTokenizer:
     """Token ids of whole texts, tokenizing each distinct word once.
 
-    For a tokenizer that never joins text across white space, as the word-level
-    BPE files do: the ids of a text are those of its words in order.
+    For a tokenizer that ignores case and never joins text across white space, or
+    letters with stops, as the word-level BPE files do: the ids of a text are
+    those of its words in order.
     """
 
     def __init__(self, path: str) -> None:
@@ -50,9 +52,22 @@ class WordTokenizer:
         if len(self._ids) + len(new) > REMEMBERED_WORDS:
             self._ids.clear()
             new = list(distinct)
+        self._learn(new)
+        return [b"".join(map(self._ids.__getitem__, x)) for x in found]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember new words; ``Word``, ``word,`` and ``word.`` share the ids of ``word``."""
+        parts = {}
+        for word in words:
+            stem = word[:-1] if word.endswith(STOPS) else word
+            if stem.isascii() and stem.isalpha():
+                parts[word] = stem.lower(), word[len(stem) :]
+        whole = {part for pair in parts.values() for part in pair if part}.union(word for word in words if word not in parts)
+        new = [word for word in whole if word not in self._ids]
         for low in range(0, len(new), 1000):
             self._remember(new[low : low + 1000])
-        return [b"".join(map(self._ids.__getitem__, x)) for x in found]
+        for word, (stem, stop) in parts.items():
+            self._ids[word] = self._ids[stem] + self._ids[stop] if stop else self._ids[stem]
 
     def _remember(self, words: list[str]) -> None:
         """Tokenize many words in one call and divide the ids by where each word begins."""
