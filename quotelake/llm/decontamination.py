@@ -23,8 +23,6 @@ from quotelake.sources.tables import read_table
 
 #: Words that may differ between an item and its copy, in percent of the item's words.
 EDIT_PERCENT = 10
-#: Items of fewer words are everyday phrases and match nothing.
-LEAST_WORDS = 8
 #: Benchmark text searched for at once; more items take further passes over the documents.
 BLOCK_BYTES = 4 << 20
 LEAK = "array<struct<item_id:string, item_words:int, edits:int, end_word:int>>"
@@ -49,7 +47,7 @@ class ItemSearch:
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for item_id, text in items:
             words = plain_words(text)
-            if len(words) < LEAST_WORDS:
+            if not words:
                 continue
             edits = len(words) * EDIT_PERCENT // 100
             for low, high in _pieces(len(words), edits):
@@ -120,8 +118,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``item_words``, ``edits`` and ``end_word`` (words of the document up to the
     copy's end). Clean documents give no row.
 
-    Null or empty texts contain nothing; items that are null or shorter than
-    ``LEAST_WORDS`` words match nothing. Repeated documents are reported as
+    Null or empty texts contain nothing, and items without words match nothing.
+    Items of fewer than ten words must be found as they are; very short ones may
+    be everyday phrases, which ``item_words`` tells apart. Repeated documents are reported as
     often as they occur, an item that is listed twice once for each listing.
     """
     found = None

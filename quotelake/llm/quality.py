@@ -59,6 +59,8 @@ RULES = (
     Rule("duplicate_lines", "n_dup_lines", "n_lines", None, 0.5),
 )
 BASE_LEAST_WORDS = 20
+#: What texts in scripts without spaces between words need instead.
+LEAST_UNSPACED_CHARACTERS = 40
 BASE_MOST_REPEATED_PERCENT = 30
 
 
@@ -147,15 +149,20 @@ def _broken(rule: Rule, lang: Column | None) -> Column:
     return broken
 
 
-def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES, lang: Column | None = None) -> DataFrame:
+def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES, lang: Column | None = None, unspaced_characters: int | None = None) -> DataFrame:
     """Add ``base_failed``, ``failed_rules`` (names) and ``kept`` to measured documents.
 
     The base rule rejects texts of fewer than 20 words, or with more than 30 %
     of them in repeated windows; the rule table applies to the others. ``lang``
     holds language codes such as ``en`` or ``pt-BR``. Where it is null or not
-    given, texts in Latin letters are held against the stop words.
+    given, texts in Latin letters are held against the stop words. With
+    ``unspaced_characters``, texts in scripts without spaces between words need
+    that many characters instead of 20 words.
     """
-    base = (F.col("n_words") < BASE_LEAST_WORDS) | (100 * F.col("n_repeat_words") > BASE_MOST_REPEATED_PERCENT * F.col("n_words"))
+    short = F.col("n_words") < BASE_LEAST_WORDS
+    if unspaced_characters is not None:
+        short &= (4 * F.col("n_unspaced_words") < F.col("n_words")) | (F.col("word_chars") < unspaced_characters)
+    base = short | (100 * F.col("n_repeat_words") > BASE_MOST_REPEATED_PERCENT * F.col("n_words"))
     failed = F.array_compact(F.array(*[F.when(_broken(rule, lang), rule.name) for rule in rules]))
     return measured.withColumns({"base_failed": base, "failed_rules": failed, "kept": ~reduce(or_, [_broken(rule, lang) for rule in rules], base)})
 
@@ -163,11 +170,12 @@ def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES, lang: Column | N
 def passing(docs: DataFrame, text_col: str = "text", lang_col: str | None = None) -> DataFrame:
     """The documents, with their own columns, that pass every rule.
 
-    Null and empty texts have no words and are rejected; repeated rows are
-    judged alike. Columns named like a measure are kept as they are.
+    Null and empty texts have no words and are rejected; so are texts of fewer
+    than 20 words, or than 40 characters where the script has no spaces between
+    words. Repeated rows are judged alike. Columns named like a measure are kept as they are.
     """
     measured = measure(docs.select(F.struct(*docs.columns).alias("_document"), F.col(text_col).alias("_text")), "_text")
-    judged = judge(measured, lang=None if lang_col is None else F.col("_document")[lang_col])
+    judged = judge(measured, lang=None if lang_col is None else F.col("_document")[lang_col], unspaced_characters=LEAST_UNSPACED_CHARACTERS)
     # The optimizer would copy every measure into a plain filter on the verdict, once
     # per use; a filter that also names a row number stays above the projection.
     numbered = judged.select("_document", "kept", F.monotonically_increasing_id().alias("_at"))

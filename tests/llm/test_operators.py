@@ -188,8 +188,8 @@ def test_bit_parallel_distance_equals_the_table():
 
 def test_benchmark_items_are_found_despite_edits(spark):
     rng = random.Random(4)
-    items = [sentence(rng, size) for size in (8, 15, 40, 60)]
-    listed = [(str(at), " ".join(x)) for at, x in enumerate(items)] + [("null", None), ("short", "a b c")]
+    items = [sentence(rng, size) for size in (2, 7, 8, 15, 40, 60)]
+    listed = [(str(at), " ".join(x)) for at, x in enumerate(items)] + [("null", None), ("blank", " .")]
     rows, want = [(0, None), (1, ""), (2, "a b c"), (3, " ".join(sentence(rng, 400)))], set()
     for at, item in enumerate(items):
         for edits in range(len(item) // 5 + 1):
@@ -244,11 +244,13 @@ def test_quality_rules_keep_clean_text_of_any_language(spark):
     russian = "Наша школа стоит рядом с большой рекой, где летом дети ловят рыбу, а зимой катаются на коньках до самого вечера вместе с родителями."
     greek = "Το σχολείο μας βρίσκεται δίπλα στο μεγάλο ποτάμι, όπου τα παιδιά ψαρεύουν κάθε καλοκαίρι και παίζουν μέχρι αργά το βράδυ μαζί με τους φίλους."
     chinese = " ".join(f"我们的学校在第{at}条大河旁边,夏天孩子们常常在那里钓鱼。" for at in range(25))
+    unspaced = chinese.replace(" ", "")
+    thai = "".join(f"โรงเรียนของเราอยู่ริมแม่น้ำสายที่{at}และเด็กๆชอบตกปลาที่นั่น" for at in range(5))
     polish = "Nasza szkoła stoi obok dużej rzeki, gdzie latem dzieci łowią ryby, zimą zaś jeżdżą razem z rodzicami na łyżwach aż do późnego wieczora."
     noise = " ".join(sentence(random.Random(3), 60))
-    rows = [(0, russian, None), (1, greek, "el"), (2, chinese, "zh-CN"), (3, polish, "pl"), (4, noise, "en"), (5, noise, None), (6, russian, "en"), (7, noise, "de_AT")]
+    rows = [(0, russian, None), (1, greek, "el"), (2, chinese, "zh-CN"), (3, polish, "pl"), (4, noise, "en"), (5, noise, None), (6, russian, "en"), (7, noise, "de_AT"), (8, unspaced, None), (9, thai, "th"), (10, "学校", "zh")]
     kept = quality.passing(spark.createDataFrame(rows, "doc_id int, text string, lang string"), lang_col="lang")
-    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 6]
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3, 6, 8, 9]
 
 
 def test_shards_have_equal_bytes_and_dense_slots(spark):
