@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import decontamination, near_dups, packing, quality
+from quotelake.llm.bloom import mark_possible
 from quotelake.operators.reuse import materialize
 from quotelake.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass every quality rule; null and empty texts don't."""
-    return quality.passing(docs, lang_col="lang")
+    return quality.passing(docs, lang_col="lang" if "lang" in docs.columns else None)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,9 +27,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     Rows that repeat both id and text stay once; so do equal texts without an id.
     """
-    kept = materialize(near_dups.near_duplicates(docs, percent=80).filter("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")))
-    left = docs.join(kept.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return left if kept.filter("rows > 1").isEmpty() else left.dropDuplicates(["doc_id", "text"])
+    judged = near_dups.near_duplicates(docs, percent=80).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    judged = materialize(judged)
+    dropped = judged.filter("NOT kept").select("doc_id")
+    # Only texts that may be dropped are joined, so that the others never cross the network.
+    marked = mark_possible(docs, "doc_id", dropped, "_dropped")
+    left = marked.filter("NOT _dropped").unionByName(marked.filter("_dropped").join(dropped, "doc_id", "left_anti")).select(*docs.columns)
+    return left if judged.filter("kept AND rows > 1").isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
