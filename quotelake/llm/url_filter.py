@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from quotelake.llm.bloom import mark_possible
 
 ALLOW, BLOCK = "allow", "block"
+#: Query parameters that follow visitors and don't name a page.
+TRACKING = r"^(utm_[^=]*|gclid|dclid|fbclid|msclkid|yclid|mc_cid|mc_eid|igshid|_ga|ref|sid|sessionid|phpsessid|jsessionid)="
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -29,17 +31,27 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def page_query(url: Column) -> Column:
+    """The query's parameters that name a page, in order of their text, with a leading ``?``; empty if there are none.
+
+    Those without a value and those that follow visitors don't count.
+    """
+    query = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1), F.lit(""))
+    named = F.filter(F.split(query, "&"), lambda x: x.rlike("=.") & ~F.lower(x).rlike(TRACKING))
+    return F.when(F.size(named) > 0, F.concat(F.lit("?"), F.array_join(F.array_sort(named), "&"))).otherwise("")
+
+
 def canonical_url(url: Column) -> Column:
-    """Host and path without scheme, port, ``www.``, query, fragment, final slash and ``.html``; null without a host."""
+    """Host, path and query without scheme, port, ``www.``, fragment, tracking parameters, final slash and ``.html``; null without a host."""
     name = F.regexp_replace(F.regexp_replace(host(url), r":\d+$", ""), r"^www\.", "")
-    return F.when(name != "", F.concat(name, F.regexp_replace(path(url), r"(/|\.html?)$", "")))
+    return F.when(name != "", F.concat(name, F.regexp_replace(path(url), r"(/|\.html?)$", ""), page_query(url)))
 
 
 def matching_rule(rules: Sequence[tuple[str, str]], name: Column, at: Column) -> Column:
     """The longest of the (verdict, ``host/path``) rules that fits, as a struct; else null.
 
     A rule fits its host and all its subdomains where the URL's path starts
-    with the rule's. Rules are part of the query, so there may be some hundreds.
+    with the rule's. Of equally long rules the first one given decides. Rules are part of the query, so there may be some hundreds.
     """
     found = []
     for verdict, rule in sorted(rules, key=lambda x: -len(x[1])):
