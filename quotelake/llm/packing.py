@@ -10,6 +10,7 @@ last sequence needs padding.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,8 +27,10 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 STOPS = (",", ".", ";", ":", "!", "?")
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids a Python worker remembers; the memory is cleared when it is full.
-REMEMBERED_WORDS = 1_000_000
+#: Words, and characters in them, whose ids a Python worker remembers; the memory is cleared when either is full.
+REMEMBERED_WORDS, REMEMBERED_CHARACTERS = 1_000_000, 50_000_000
+#: Letters that need no normalizing but for their case.
+PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 class WordTokenizer:
@@ -35,23 +38,32 @@ class WordTokenizer:
 
     For a tokenizer that ignores case and never joins text across white space, or
     letters with stops, as the word-level BPE files do: the ids of a text are
-    those of its words in order.
+    those of its words in order. Words of plain letters skip the normalizer and
+    are told apart by the suffix of their last token.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._tokenizer, self._plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self._plain.normalizer = None
+        spaces, letters = pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence([spaces, letters])
+        suffix, tokens = self._plain.model.end_of_word_suffix, self._plain.get_vocab()
+        self._last = np.zeros(max(tokens.values()) + 1, bool)
+        self._last[[at for token, at in tokens.items() if token.endswith(suffix)]] = True
         self._ids: dict[str, bytes] = {}
+        self._characters = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         found = [text.replace("\n", " ").split(" ") for text in texts]
         distinct = set().union(*found)
         new = [x for x in distinct if x not in self._ids]
-        if len(self._ids) + len(new) > REMEMBERED_WORDS:
+        if len(self._ids) + len(new) > REMEMBERED_WORDS or self._characters > REMEMBERED_CHARACTERS:
             self._ids.clear()
-            new = list(distinct)
+            self._characters, new = 0, list(distinct)
+        self._characters += sum(map(len, new))
         self._learn(new)
         return [b"".join(map(self._ids.__getitem__, x)) for x in found]
 
@@ -60,15 +72,27 @@ class WordTokenizer:
         parts = {}
         for word in words:
             stem = word[:-1] if word.endswith(STOPS) else word
-            if stem.isascii() and stem.isalpha():
+            if PLAIN.fullmatch(stem):
                 parts[word] = stem.lower(), word[len(stem) :]
         whole = {part for pair in parts.values() for part in pair if part}.union(word for word in words if word not in parts)
-        new = [word for word in whole if word not in self._ids]
-        for low in range(0, len(new), 1000):
-            self._remember(new[low : low + 1000])
+        stems = {stem for stem, _ in parts.values()}
+        plain = [word for word in stems if word not in self._ids]
+        other = [word for word in whole - stems if word not in self._ids]
+        for words, remember in ((plain, self._remember_plain), (other, self._remember)):
+            for low in range(0, len(words), 1000):
+                remember(words[low : low + 1000])
         for word, (stem, stop) in parts.items():
             self._ids[word] = self._ids[stem] + self._ids[stop] if stop else self._ids[stem]
 
+    def _remember_plain(self, words: list[str]) -> None:
+        """Tokenize many words of plain lower-case letters in one call."""
+        (coded,) = self._plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(coded.ids, "<u4")
+        data, low = ids.tobytes(), 0
+        for word, last in zip(words, np.flatnonzero(self._last[ids]).tolist(), strict=True):
+            self._ids[word] = data[low : 4 * last + 4]
+            low = 4 * last + 4
+
     def _remember(self, words: list[str]) -> None:
         """Tokenize many words in one call and divide the ids by where each word begins."""
         coded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
