@@ -51,6 +51,14 @@ def test_inferred_read_renames_json_names(spark, scratch_dir):
     assert df.count() == 2
 
 
+def test_positional_frames_read_the_landed_files_once(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landed")
+    land(folder, {41: json.dumps([Q1, Q2]), 42: json.dumps([Q2])})
+    frames = json_files.positional_frames(json_files.read_documents(spark, folder))
+    assert frames.count() == 3
+    assert not [file for file in frames.inputFiles() if folder in file]
+
+
 def test_positional_frames_flag_shifted_documents(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "landed")
     full = {k: 1 for k in ["ticker", "name", "exchange_short", "exchange_long", "mic_code", "currency", "price",
