@@ -9,6 +9,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from quotelake.operators.union import union_by_name, union_positional
 from quotelake.sources import fetch, json_files
@@ -51,6 +52,17 @@ def test_inferred_read_renames_json_names(spark, scratch_dir):
     assert df.count() == 2
 
 
+def test_inferring_the_schema_looks_up_no_files_one_by_one(spark, scratch_dir, monkeypatch):
+    folder = os.path.join(scratch_dir, "landed")
+    land(folder, {31: json.dumps([Q1]), 32: json.dumps([{**Q2, "price": "n/a", "zone": 3}]), 33: "[]"})
+    whole = spark.read.option("multiLine", "true").json(folder).schema
+    read, declared = DataFrameReader.json, []
+    monkeypatch.setattr(DataFrameReader, "schema", lambda self, schema, real=DataFrameReader.schema: declared.append(schema) or real(self, schema))
+    monkeypatch.setattr(DataFrameReader, "json", lambda self, source, **kw: read(self, source, **kw) if declared or not isinstance(source, str) else pytest.fail("inferred from files"))
+    df = json_files.read_quote_json_inferred(spark, folder)
+    assert declared == [whole] and df.count() == 2
+
+
 def test_positional_frames_read_the_landed_files_once(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "landed")
     land(folder, {41: json.dumps([Q1, Q2]), 42: json.dumps([Q2])})
