@@ -81,8 +81,9 @@ def close_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str
     late = F.coalesce(F.col("seq") > F.col("closing_seq"), F.lit(False))
     write_batch(judged.filter(late).select(*_LATE_SCHEMA.fieldNames()), late_path, batch_id)
     on_time = judged.filter(~late).select(*QUOTE_FIELDS, "hour_key").distinct().withColumn(BATCH_COLUMN, F.lit(batch_id))
+    # An hour's quotes go to one task, else every task writes a small file for every hour.
     # Replaces only this batch's folder within each hour.
-    on_time.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour_key", BATCH_COLUMN).parquet(waiting_path)
+    on_time.repartition("hour_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour_key", BATCH_COLUMN).parquet(waiting_path)
 
     closed = hours.filter("first_seq < closing_seq").join(before.filter("closing_seq IS NOT NULL"), "hour_key", "left_anti")
     folders = [os.path.join(waiting_path, f"hour_key={row.hour_key}") for row in closed.select("hour_key").collect()]
