@@ -5,6 +5,7 @@ All quotes and response bodies here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
@@ -44,6 +45,23 @@ def test_badly_typed_document_is_reported(spark, scratch_dir):
     assert {r["file_id"] for r in json_files.read_quote_json_files(spark, folder).collect()} == {23}
 
 
+def test_many_small_files_are_read_plainly_and_by_few_tasks(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landed")
+    land(folder, {i: json.dumps([Q1]) for i in range(300)})
+    quotes = json_files.read_quote_json_files(spark, folder)
+    assert quotes.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "FileScan text" not in quotes._jdf.queryExecution().toString()
+    assert sorted(r["file_id"] for r in quotes.collect()) == list(range(300))
+
+
+def test_compressed_files_are_read_beside_plain_ones(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landed")
+    land(folder, {51: json.dumps([Q1]), 52: ""})
+    with gzip.open(os.path.join(folder, "53.gz"), "wt", encoding="utf-8") as fh:
+        fh.write(json.dumps([Q2]))
+    assert {(r["file_id"], r["name"]) for r in json_files.read_quote_json_files(spark, folder).collect()} == {(51, None), (53, "Ünïcode")}
+
+
 def test_inferred_read_renames_json_names(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "landed")
     land(folder, {31: json.dumps([Q1, Q2])})
