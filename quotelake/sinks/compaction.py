@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from quotelake.sinks.table import HOUR
 TARGET_ROWS = 1_000_000
 #: Compacted hours lie below the table's own folder; the leading underscore hides them from folder listings.
 COMPACTED = "_compacted"
+#: Hours that the catalog points to their new folders at the same time.
+SWITCHES = 8
 
 
 def table_location(spark: SparkSession, target: str) -> str:
@@ -67,7 +70,11 @@ def compact(spark: SparkSession, target: str, target_rows: int = TARGET_ROWS) ->
     spread = placed.repartitionById(tasks, (part % tasks).cast("int")).sortWithinPartitions(HOUR, "ticker").select(*table.columns)
     folder = os.path.join(table_location(spark, target), COMPACTED, uuid.uuid4().hex)
     spread.write.partitionBy(HOUR).parquet(folder)
-    for hour in hours:
+
+    def switch(hour: str) -> None:
         spark.sql(f"ALTER TABLE {target} PARTITION ({HOUR} = '{hour}') SET LOCATION '{folder}/{HOUR}={hour}'")
+
+    with ThreadPoolExecutor(SWITCHES) as pool:
+        list(pool.map(switch, hours))
     spark.catalog.refreshTable(target)
     return hours

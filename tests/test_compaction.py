@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 from collections import Counter
 
 import pytest
@@ -61,6 +62,20 @@ def test_a_failure_before_the_switch_changes_nothing(spark, target, monkeypatch)
     assert contents(spark, target) == before and files(spark, target)["01"] == [1, 2, 2]
 
 
+def test_hours_are_switched_side_by_side(spark, target, monkeypatch):
+    run, both = type(spark).sql, threading.Barrier(2, timeout=60)
+
+    def sql(session, query, *args, **kwargs):
+        if "SET LOCATION" in query:
+            both.wait()
+        return run(session, query, *args, **kwargs)
+
+    before = contents(spark, target)
+    monkeypatch.setattr(type(spark), "sql", sql)
+    assert len(compaction.compact(spark, target, target_rows=10)) == 2
+    assert contents(spark, target) == before
+
+
 def test_compacted_hours_can_be_loaded_again(spark, target):
     compaction.compact(spark, target, target_rows=10)
     table.append(spark, spark.createDataFrame([row("D", 1)], TABLE_SCHEMA), target)
