@@ -144,3 +144,21 @@ def test_incremental_ingest_equals_strict_reload(spark, scratch_dir):
     prices = {(r["ticker"], r["hour_key"]): r["price"] for r in got.collect()}
     assert prices == {("Z", "2024_04_01_10_00"): None, ("A", "2024_04_01_10_00"): 1.0, ("B", "2024_04_01_10_00"): 2.0,
                       ("A", "2024_04_01_11_00"): 4.0}
+
+
+def test_strict_stream_keeps_no_rows_in_memory_and_stores_each_decision_once(spark, scratch_dir):
+    src, out, aside, ckpt = (os.path.join(scratch_dir, name) for name in ("landing", "first", "rejects", "ckpt"))
+    # Made-up quotes: B's older row and the one without a ticker arrive after newer ones.
+    parts = [
+        [feed_row(5, 10, "A", 60.0), feed_row(6, 10, "B", 2.0, name=None), feed_row(7, 10, None, 3.0)],
+        [feed_row(8, 10, "A", 61.0, name=None), feed_row(4, 10, "B", 1.0), feed_row(3, 10, None, 4.0), feed_row(5, 10, "A", 9.0)],
+    ]
+    for part in parts:
+        spark.createDataFrame(part, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        query = feed_loads.start_strict_feed_load(spark, src, out, aside, ckpt)
+        query.awaitTermination()
+        assert query.exception() is None and not query.lastProgress["stateOperators"]
+    stored = sorted((r["stream_batch"], r["seq"]) for r in spark.read.parquet(out).collect())
+    assert stored == [(0, 5), (0, 6), (0, 7), (1, 3), (1, 4)]
+    decided = feed_loads.decided_first_rows(spark, out).collect()
+    assert sorted((r["seq"], r["price"]) for r in decided) == [(3, 4.0), (4, 1.0), (5, 60.0)]
